@@ -26,9 +26,13 @@ MASTER_COLUMNS = ("sku", "carton_count") + ATTRIBUTE_COLUMNS + FORECAST_COLUMNS
 
 
 def distinct_item_details(attributes: DataFrame, site: str | None = "864") -> DataFrame:
-    """Attribute rows of one site (every site when ``None``), distinct over all 11 columns."""
+    """Attribute rows of one site (every site when ``None``), distinct over all 11 columns.
+
+    Hash-partitioned on ``sku`` before deduplicating: that one shuffle serves
+    the DISTINCT (sku is among its columns) and the join on ``sku`` after it.
+    """
     rows = attributes if site is None else attributes.where(F.col("site_number") == site)
-    return rows.select("sku", *ATTRIBUTE_COLUMNS).distinct()
+    return rows.select("sku", *ATTRIBUTE_COLUMNS).repartition("sku").distinct()
 
 
 def forecast_snapshot(forecasts: DataFrame, site: str = "864",
@@ -95,7 +99,8 @@ def item_master_by_site(picks: DataFrame, attributes: DataFrame, forecasts: Data
               .withColumn("site_number", site_number_of())
               .groupBy("site_number", "sku")
               .agg(F.count_distinct("carton_id").alias("carton_count")))
-    details = attributes.select("site_number", "sku", *ATTRIBUTE_COLUMNS).distinct()
+    details = (attributes.select("site_number", "sku", *ATTRIBUTE_COLUMNS)
+               .repartition("site_number", "sku").distinct())
     snapshot = (forecasts.where(F.col("run_date") == F.lit(scope.run_date))
                 .select(F.col("sku").alias("forecast_sku"), F.col("site_number").alias("forecast_site"),
                         "forecast_4wk", "vendor_name", "vendor_id", "lead_time_quoted",

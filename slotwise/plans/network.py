@@ -9,9 +9,10 @@ from slotwise.operators import clustering, features, pareto
 from slotwise.plans.jobs import item_master_by_site_frame
 from slotwise.sources.tables import Tables
 
-# Relative standard deviation of the column sketches, and the estimate below
+# Relative standard deviation of the column sketches (8,192 registers, about
+# 1.2%, far inside a 5% error bound), and the estimate below
 # which a column's distinct values are counted exactly instead.
-PROFILE_RSD = 0.01
+PROFILE_RSD = 0.015
 EXACT_BELOW = 1000
 
 
