@@ -107,6 +107,39 @@ def forecast_snapshot_changes(forecasts: DataFrame, site: str = "864",
                            status.alias("status"))
 
 
+# Sketch size (2^14 registers: about 0.8% relative error, far inside a 5%
+# bound), the number of salted partial sketches merged before the final
+# union, and the estimate below which a column is counted exactly instead.
+PROFILE_LG_K = 14
+PROFILE_SALTS = 64
+EXACT_BELOW = 1000
+
+
+def approx_distinct_profile(df: DataFrame, exact_below: int = EXACT_BELOW, lg_k: int = PROFILE_LG_K,
+                            salts: int = PROFILE_SALTS) -> DataFrame:
+    """Estimated distinct non-NULL values of every column of ``df``.
+
+    Every row is unpivoted into (column index, 64-bit hash of the value), so
+    one grouped aggregation keeps a mergeable HLL sketch per column in each
+    task.  Partial sketches are first unioned per (column, task salt) and
+    only then per column, so no reducer merges one sketch per map task.
+    Columns whose estimate is at most ``exact_below`` are then counted
+    exactly; that grouping reduces map-side to a handful of rows.
+    """
+    columns = df.columns
+    cells = F.array(*[F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias("h"))
+                      for i, c in enumerate(columns)])
+    stacked = df.select((F.spark_partition_id() % salts).alias("salt"), F.inline(cells))
+    estimates = {columns[r["i"]]: int(r["n"]) for r in (
+        stacked.groupBy("i", "salt").agg(F.hll_sketch_agg("h", lg_k).alias("sketch"))
+        .groupBy("i").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n"))
+        .collect())}
+    small = [c for c in columns if estimates.get(c, 0) <= exact_below]
+    exact = df.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else None
+    rows = [(c, int(exact[c]) if c in small else estimates[c]) for c in columns]
+    return df.sparkSession.createDataFrame(rows, "column_name string, distinct_count bigint")
+
+
 VALID_LINE_RULE_BREAKDOWN_SQL = """
 SELECT 'status_99' AS rule, CAST(COUNT(*) FILTER (WHERE status_code = '99' OR status_code IS NULL) AS BIGINT) AS line_count FROM carton_picks
 UNION ALL SELECT 'control_char', CAST(COUNT(*) FILTER (WHERE control_char IN ('#', 'T') OR control_char IS NULL) AS BIGINT) FROM carton_picks

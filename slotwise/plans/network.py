@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import clustering, features, pareto
+from slotwise.operators import clustering, features, pareto, quality
 from slotwise.plans.jobs import item_master_by_site_frame
 from slotwise.sources.tables import Tables
 
-# Relative standard deviation of the column sketches (8,192 registers, about
-# 1.2%, far inside a 5% error bound), and the estimate below
-# which a column's distinct values are counted exactly instead.
-PROFILE_RSD = 0.015
-EXACT_BELOW = 1000
-
 
 def segment_by_site(spark: SparkSession, base: str) -> DataFrame:
     """Six demand/space segments per site, each site scaled and fitted on its own items."""
@@ -42,16 +36,5 @@ def space_by_site(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, base: str) -> DataFrame:
-    """Estimated distinct non-NULL values of every pick-line column.
-
-    One pass of HyperLogLog++ sketches over all columns; columns whose
-    estimate is small are then counted exactly, which is cheap because a
-    grouping over few values reduces map-side to a handful of rows.
-    """
-    picks = Tables(spark, base).carton_picks
-    columns = picks.columns
-    estimates = picks.agg(*[F.approx_count_distinct(c, PROFILE_RSD).alias(c) for c in columns]).first()
-    small = [c for c in columns if estimates[c] <= EXACT_BELOW]
-    exact = picks.agg(*[F.count_distinct(c).alias(c) for c in small]).first() if small else None
-    rows = [(c, int(exact[c]) if c in small else int(estimates[c])) for c in columns]
-    return spark.createDataFrame(rows, "column_name string, distinct_count bigint")
+    """Estimated distinct non-NULL values of every pick-line column, exact for small columns."""
+    return quality.approx_distinct_profile(Tables(spark, base).carton_picks)

@@ -220,3 +220,23 @@ def test_late_lines(spark):
     rows = [pick(1, 1), pick(2, 1, loaded=T0 + dt.timedelta(days=3)), pick(2, 2, loaded=T0 + dt.timedelta(days=2))]
     r = quality.late_pick_lines(picks_df(spark, rows)).first()
     assert (r["lines"], r["late_lines"], r["late_cartons"], r["max_delay_hours"]) == (3, 2, 1, 72.0)
+
+
+def test_column_profile_exact_for_small_columns_and_close_for_large(spark):
+    micro = dt.timedelta(microseconds=1)
+    rows = [pick(i % 3000, i % 7, pick_type=["FULL CASE", "full case", "FULL CASE ", None][i % 4],
+                 zero=None, picked=T0 + micro * (i % 2)) for i in range(6000)]
+    rows += rows[:50]  # repeated lines
+    df = picks_df(spark, rows).repartition(5)
+    got = {r["column_name"]: r["distinct_count"] for r in quality.approx_distinct_profile(df).collect()}
+    exact = {c: df.select(c).where(F.col(c).isNotNull()).distinct().count() for c in df.columns}
+    assert list(got) == df.columns
+    assert got["zero_unit_flag"] == 0
+    assert got["pick_type"] == 3 and got["picked_at"] == 2 and got["sku"] == 7
+    assert got["carton_id"] == pytest.approx(exact["carton_id"], rel=0.05)
+    assert {c: n for c, n in got.items() if c != "carton_id"} == {c: n for c, n in exact.items() if c != "carton_id"}
+
+
+def test_column_profile_of_no_rows(spark):
+    got = quality.approx_distinct_profile(picks_df(spark, [])).collect()
+    assert {r["distinct_count"] for r in got} == {0} and len(got) == len(CARTON_PICKS.fields)
