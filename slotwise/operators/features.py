@@ -34,17 +34,18 @@ def with_space(df: DataFrame, weeks: int = HORIZON_WEEKS) -> DataFrame:
 def standardize(df: DataFrame, features: Sequence[str] = FEATURES, groups: Sequence[str] = (),
                 suffix: str = "_z") -> DataFrame:
     """Add ``{feature}{suffix}`` z-scores, population deviation, NULL filled with 0 after scaling."""
-    stats = df.groupBy(*groups).agg(
-        *[F.avg(f).alias(f"_mean_{f}") for f in features],
-        *[F.stddev_pop(f).alias(f"_sd_{f}") for f in features])
+    moments = [*[F.avg(f).alias(f"_mean_{f}") for f in features],
+               *[F.stddev_pop(f).alias(f"_sd_{f}") for f in features]]
     if groups:
-        stats = stats.withColumnsRenamed({g: f"_sg_{g}" for g in groups})
+        stats = df.groupBy(*groups).agg(*moments).withColumnsRenamed({g: f"_sg_{g}" for g in groups})
         cond = F.lit(True)
         for g in groups:
             cond = cond & F.col(g).eqNullSafe(F.col(f"_sg_{g}"))
         joined = join_small(df, stats, cond, "left")
     else:
-        joined = df.crossJoin(F.broadcast(stats))
+        # One scalar subquery yields all moments of the whole frame.
+        stats = df.agg(F.struct(*moments).alias("_stats")).scalar()
+        joined = df.withColumns({m: stats[m] for m in [f"_{kind}_{f}" for kind in ("mean", "sd") for f in features]})
     z = {}
     for f in features:
         sd = F.col(f"_sd_{f}")

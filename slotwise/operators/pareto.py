@@ -35,9 +35,8 @@ def demand_order(columns: Sequence[str], measure: str = "carton_count", key: str
 
 
 def with_grand_total(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Attach a one-row aggregate of ``df`` to every row (a one-row broadcast)."""
-    total = df.agg(expr.alias(name))
-    return df.crossJoin(F.broadcast(total))
+    """Attach an aggregate of all of ``df`` to every row, as a scalar subquery."""
+    return df.withColumn(name, df.agg(expr.alias(name)).scalar())
 
 
 def usage_share(master: DataFrame) -> DataFrame:
