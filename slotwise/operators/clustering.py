@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.operators.features import standardize
+from slotwise.operators.ordered import join_small
 from slotwise.params import CLUSTERS, SEED
 
 Z_FEATURES = ("total_space_z", "forecast_2wk_z")
@@ -249,9 +250,11 @@ def _centre_table(spark, centres: dict, group: str, group_type: str):
     return spark.createDataFrame(rows, schema)
 
 
-def _assign_grouped(points: DataFrame, features: Sequence[str], table: DataFrame, group: str) -> DataFrame:
+def _assign_grouped(points: DataFrame, features: Sequence[str], table: DataFrame, group: str,
+                    rows: int) -> DataFrame:
+    """Label points with their group's nearest centre; one table row per group, broadcast when few."""
     best = _nearest([F.col(f).cast("double") for f in features], F.col("_centres"))
-    joined = points.join(F.broadcast(table), group, "inner")
+    joined = join_small(points, table, group, "inner", known_rows=rows)
     return (joined.withColumn("_best", best)
             .withColumn("cluster", F.col("_best.id").cast("int"))
             .withColumn("distance", F.sqrt(F.col("_best.d2")))
@@ -283,7 +286,7 @@ def fit_grouped_centres(points: DataFrame, features: Sequence[str], group: str,
         if not open_groups:
             break
         table = _centre_table(spark, {g: centres[g] for g in open_groups}, group, group_type)
-        scored = _assign_grouped(points, features, table, group)
+        scored = _assign_grouped(points, features, table, group, len(open_groups))
         d2 = F.col("distance") * F.col("distance")
         picks = (scored.where(d2 > 0)
                  .withColumn("_score", -F.log(_uniform(seed, round_, row_cols)) / d2)
@@ -293,7 +296,7 @@ def fit_grouped_centres(points: DataFrame, features: Sequence[str], group: str,
 
     for _ in range(max_steps):
         table = _centre_table(spark, centres, group, group_type)
-        labelled = _assign_grouped(points, features, table, group)
+        labelled = _assign_grouped(points, features, table, group, len(centres))
         stats = (labelled.groupBy(group, "cluster")
                  .agg(*[F.avg(f).alias(f"m{j}") for j, f in enumerate(features)]).collect())
         new: dict = {}
@@ -327,4 +330,4 @@ def segment_groups(df: DataFrame, group: str, k: int = CLUSTERS, seed: int = SEE
     if not centres:
         return scaled.withColumn("cluster", F.lit(None).cast("int"))
     table = _centre_table(scaled.sparkSession, centres, group, scaled.schema[group].dataType.simpleString())
-    return _assign_grouped(scaled, Z_FEATURES, table, group).drop("distance")
+    return _assign_grouped(scaled, Z_FEATURES, table, group, len(centres)).drop("distance")
