@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -184,6 +185,29 @@ def segment(df: DataFrame, k: int = CLUSTERS, seed: int = SEED, include_key: boo
     return labelled.drop("_key_feature").withColumn("merge_status", F.lit("both"))
 
 
+def squared_silhouette(labelled: DataFrame, features: Sequence[str] = Z_FEATURES,
+                       cluster: str = "cluster") -> DataFrame:
+    """Mean silhouette of a labelling, with squared Euclidean distance.
+
+    With squared distances a point's mean distance to a cluster follows from
+    that cluster's count, feature sums and summed squared norms, so MLlib's
+    ``ClusteringEvaluator`` needs two aggregations and never pairs points.
+    A point alone in its cluster scores 0.  One row: points, non-empty
+    clusters and the silhouette, NULL with fewer than two clusters.
+    """
+    points = labelled.where(F.col(cluster).isNotNull()).select(
+        F.col(cluster).cast("int").alias("_cluster"), *[F.col(f).cast("double").alias(f) for f in features])
+    m = points.agg(F.count(F.lit(1)).alias("points"), F.count_distinct("_cluster").alias("clusters")).first()
+    value = None
+    if m["clusters"] >= 2:
+        vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(points)
+        value = float(ClusteringEvaluator(featuresCol="_features", predictionCol="_cluster",
+                                          metricName="silhouette",
+                                          distanceMeasure="squaredEuclidean").evaluate(vectors))
+    return labelled.sparkSession.createDataFrame(
+        [(int(m["points"]), int(m["clusters"]), value)], "points bigint, clusters int, silhouette double")
+
+
 def pca_projection(scaled: DataFrame, key: str = "sku") -> DataFrame:
     """Project the two z-score features onto their principal components.
 

@@ -178,6 +178,26 @@ SELECT sku, zs AS total_space_z, zf AS forecast_2wk_z, cluster,
 FROM l
 """
 
+# Brute force over every ordered pair of labelled points: each point's mean
+# squared distance to the rest of its cluster and to every other cluster.
+SQUARED_SILHOUETTE_SQL = f"""
+WITH p AS (SELECT ROW_NUMBER() OVER () AS id, total_space_z AS x, forecast_2wk_z AS y, cluster
+           FROM ({ASSIGN_CLUSTERS_SQL}) WHERE cluster IS NOT NULL),
+sizes AS (SELECT cluster, COUNT(*) AS n FROM p GROUP BY cluster),
+d AS (SELECT a.id, b.cluster AS other, SUM((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS total
+      FROM p a JOIN p b ON a.id <> b.id GROUP BY a.id, b.cluster),
+ab AS (SELECT p.id, s.n,
+              MAX(CASE WHEN d.other = p.cluster THEN d.total / (s.n - 1) END) AS a,
+              MIN(CASE WHEN d.other <> p.cluster THEN d.total / o.n END) AS b
+       FROM p JOIN sizes s ON s.cluster = p.cluster
+       LEFT JOIN d ON d.id = p.id LEFT JOIN sizes o ON o.cluster = d.other
+       GROUP BY p.id, s.n)
+SELECT CAST(COUNT(*) AS BIGINT) AS points, CAST((SELECT COUNT(*) FROM sizes) AS INTEGER) AS clusters,
+       CASE WHEN (SELECT COUNT(*) FROM sizes) < 2 THEN NULL
+            ELSE AVG(CASE WHEN n = 1 OR a = b THEN 0.0 ELSE (b - a) / GREATEST(a, b) END) END AS silhouette
+FROM ab
+"""
+
 CLUSTER_DEPARTMENT_MIX_SQL = f"""
 WITH z AS ({_scaled_head()})
 SELECT {_nearest_default_centre()} AS cluster, dept_name, CAST(COUNT(*) AS BIGINT) AS head_rows,

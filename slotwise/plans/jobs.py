@@ -162,6 +162,11 @@ def assign_clusters(spark: SparkSession, base: str) -> DataFrame:
     return clustering.assign_clusters(scaled_features(spark, base))
 
 
+def squared_silhouette(spark: SparkSession, base: str) -> DataFrame:
+    """Separation of the head's labelling by the default centres, squared Euclidean silhouette."""
+    return clustering.squared_silhouette(assign_clusters(spark, base))
+
+
 def kmeans_fit(spark: SparkSession, base: str) -> DataFrame:
     return clustering.kmeans_fit(scaled_features(spark, base))
 

@@ -96,3 +96,36 @@ def test_profile_rows_equal_the_profile_of_each_segment(spark, data_dir):
     assert sum(r["volume_pct"] for r in profile.values()) == pytest.approx(100.0, abs=1e-9)
     per = labelled.groupBy("cluster").agg(F.count("sku").alias("n")).collect()
     assert {r["cluster"]: r["n"] for r in per} == {c: r["sku_count"] for c, r in profile.items()}
+
+
+def _brute_squared_silhouette(points):
+    """Mean silhouette over every pair of (x, y, cluster) points, squared distances."""
+    def d(p, q):
+        return (p[0] - q[0]) ** 2 + (p[1] - q[1]) ** 2
+    labels = {p[2] for p in points}
+    scores = []
+    for i, p in enumerate(points):
+        own = [q for j, q in enumerate(points) if j != i and q[2] == p[2]]
+        if not own:
+            scores.append(0.0)
+            continue
+        a = sum(d(p, q) for q in own) / len(own)
+        b = min(sum(d(p, q) for q in points if q[2] == c) / sum(1 for q in points if q[2] == c)
+                for c in labels if c != p[2])
+        scores.append(0.0 if a == b else (b - a) / max(a, b))
+    return sum(scores) / len(scores)
+
+
+def test_squared_silhouette_equals_brute_force(spark):
+    # Repeated points, a singleton cluster and a NULL label (ignored).
+    pts = [(0.0, 0.0, 0), (0.0, 0.0, 0), (1.0, 0.5, 0), (5.0, 5.0, 1), (6.0, 5.5, 1), (5.5, 7.0, 1),
+           (-3.0, 2.0, 2), (9.0, -1.0, 3), (9.0, -1.0, 3)]
+    df = spark.createDataFrame(pts + [(1.0, 1.0, None)], "total_space_z double, forecast_2wk_z double, cluster int")
+    row = clustering.squared_silhouette(df).first()
+    assert (row["points"], row["clusters"]) == (9, 4)
+    assert row["silhouette"] == pytest.approx(_brute_squared_silhouette(pts), rel=1e-9)
+
+
+def test_squared_silhouette_of_one_cluster_is_null(spark):
+    df = spark.createDataFrame([(0.0, 1.0, 2), (3.0, 1.0, 2)], "total_space_z double, forecast_2wk_z double, cluster int")
+    assert tuple(clustering.squared_silhouette(df).first()) == (2, 1, None)

@@ -42,6 +42,7 @@ CASES = [
     ("head_space_by_department", jobs.head_space_by_department, reports.HEAD_SPACE_BY_DEPARTMENT_SQL),
     ("head_vendor_summary", jobs.head_vendor_summary, reports.HEAD_VENDOR_SUMMARY_SQL),
     ("assign_clusters", jobs.assign_clusters, reports.ASSIGN_CLUSTERS_SQL),
+    ("squared_silhouette", jobs.squared_silhouette, reports.SQUARED_SILHOUETTE_SQL),
     ("cluster_department_mix", jobs.cluster_department_mix, reports.CLUSTER_DEPARTMENT_MIX_SQL),
     ("label_merge", jobs.label_merge, reports.LABEL_MERGE_SQL),
     ("top_demand_items", jobs.top_demand_items, reports.TOP_DEMAND_ITEMS_SQL),
