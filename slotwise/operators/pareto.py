@@ -118,8 +118,31 @@ def pareto_head_by_period(picks: DataFrame, scope: PickScope, threshold: float =
     return head.select("fiscal_period", "sku", "carton_count", "cum_cartons", "cum_pct", "avg_rank")
 
 
+# Cumulative carton shares closing velocity classes A and B; rows past the
+# last cut are class C.
+VELOCITY_CUTS = (("A", 0.80), ("B", 0.95))
+
+
+def velocity_classes(master_by_site: DataFrame, cuts: Sequence[tuple[str, float]] = VELOCITY_CUTS,
+                     groups: Sequence[str] = ("site_number",)) -> DataFrame:
+    """ABC velocity class of every item master row within its site.
+
+    Rows are taken largest demand first; a row belongs to the first class
+    whose cut its running cartons stay within (inclusive, like the head),
+    so class A of 0.85 would be exactly the Pareto head.
+    """
+    curve = cumulative_curve(master_by_site, list(groups))
+    cum = F.col("cum_cartons").cast("double")
+    total = F.col("_total_cum_cartons").cast("double")
+    label = F.lit("C")
+    for name, cut in reversed(list(cuts)):
+        label = F.when(cum <= F.lit(float(cut)) * total, F.lit(name)).otherwise(label)
+    return curve.select(*groups, "sku", "carton_count", "cum_cartons", "cum_pct", label.alias("velocity_class"))
+
+
 __all__ = ["forecast_horizon", "pareto_head", "usage_share", "cumulative_demand_curve", "average_rank",
-           "pareto_threshold_sweep", "pareto_head_by_site", "pareto_head_by_period", "demand_order"]
+           "pareto_threshold_sweep", "pareto_head_by_site", "pareto_head_by_period", "demand_order",
+           "velocity_classes"]
 
 
 # Cross-check SQL (DuckDB dialect) over the source tables registered by name.
@@ -251,3 +274,11 @@ SELECT fiscal_period, sku, carton_count, cum_cartons,
          + (COUNT(*) OVER (PARTITION BY fiscal_period, carton_count) - 1) / 2.0 AS avg_rank
 FROM h
 """
+
+VELOCITY_CLASSES_SQL = f"""
+SELECT site_number, sku, carton_count, cum_cartons, cum_pct,
+       CASE WHEN CAST(cum_cartons AS DOUBLE) <= CAST(0.80 AS DOUBLE) * CAST(t AS DOUBLE) THEN 'A'
+            WHEN CAST(cum_cartons AS DOUBLE) <= CAST(0.95 AS DOUBLE) * CAST(t AS DOUBLE) THEN 'B'
+            ELSE 'C' END AS velocity_class
+FROM ({_by_site_curve_sql()}) x
+"""

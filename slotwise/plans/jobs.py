@@ -140,6 +140,11 @@ def pareto_head_by_site(spark: SparkSession, base: str) -> DataFrame:
     return pareto.pareto_head_by_site(item_master_by_site_frame(spark, base))
 
 
+def velocity_classes(spark: SparkSession, base: str) -> DataFrame:
+    """ABC velocity class of every site's full-case items by cumulative carton share."""
+    return pareto.velocity_classes(item_master_by_site_frame(spark, base))
+
+
 def pareto_head_by_period(spark: SparkSession, base: str) -> DataFrame:
     return pareto.pareto_head_by_period(Tables(spark, base).carton_picks, DEFAULT_MASTER.demand)
 

@@ -240,3 +240,12 @@ def test_column_profile_exact_for_small_columns_and_close_for_large(spark):
 def test_column_profile_of_no_rows(spark):
     got = quality.approx_distinct_profile(picks_df(spark, [])).collect()
     assert {r["distinct_count"] for r in got} == {0} and len(got) == len(CARTON_PICKS.fields)
+
+
+def test_velocity_classes_cut_inclusively_per_site(spark):
+    one = master_rows(spark, [50, 30, 10, 5, 5]).withColumn("site_number", F.lit("864"))
+    two = master_rows(spark, [100]).withColumn("site_number", F.lit("12"))
+    got = {(r["site_number"], r["sku"]): (r["cum_cartons"], r["velocity_class"])
+           for r in pareto.velocity_classes(one.unionByName(two)).collect()}
+    assert got == {("864", 1): (50, "A"), ("864", 2): (80, "A"), ("864", 3): (90, "B"),
+                   ("864", 4): (95, "B"), ("864", 5): (100, "C"), ("12", 1): (100, "C")}
