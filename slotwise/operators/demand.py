@@ -82,6 +82,16 @@ def pick_type_mix_by_site(picks: DataFrame, business_unit: str = "CONTRACT") ->
                  F.count_distinct("sku").alias("sku_count")))
 
 
+def pick_type_trend(picks: DataFrame, business_unit: str = "CONTRACT") -> DataFrame:
+    """Distinct cartons and lines per site, pick type and week of picking (weeks start on Monday)."""
+    scope = PickScope(site=None, years=None, business_unit=business_unit, periods=None, hub=None,
+                      pick_type=None)
+    week = F.to_date(F.date_trunc("week", F.col("picked_at"))).alias("week_start")
+    return (valid_pick_lines(picks, scope)
+            .groupBy("site_code", "pick_type", week)
+            .agg(F.count_distinct("carton_id").alias("carton_count"), F.count(F.lit(1)).alias("line_count")))
+
+
 def approx_sku_demand(picks: DataFrame, business_unit: str = "CONTRACT",
                       pick_type: str = FULL_CASE, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct cartons per item over all sites, years and periods.
@@ -168,3 +178,11 @@ FROM carton_picks
 WHERE {_VALID_SQL} AND business_unit = 'CONTRACT'
 GROUP BY site_code, hub, fiscal_year, fiscal_period, pick_type
 """
+
+PICK_TYPE_TREND_SQL = f"""
+SELECT site_code, pick_type, CAST(date_trunc('week', picked_at) AS DATE) AS week_start,
+       CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count, CAST(COUNT(*) AS BIGINT) AS line_count
+FROM carton_picks
+WHERE {_VALID_SQL} AND business_unit = 'CONTRACT'
+GROUP BY site_code, pick_type, CAST(date_trunc('week', picked_at) AS DATE)
+"""

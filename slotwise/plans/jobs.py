@@ -46,6 +46,10 @@ def pick_type_mix_by_site(spark: SparkSession, base: str) -> DataFrame:
     return demand.pick_type_mix_by_site(Tables(spark, base).carton_picks)
 
 
+def pick_type_trend(spark: SparkSession, base: str) -> DataFrame:
+    return demand.pick_type_trend(Tables(spark, base).carton_picks)
+
+
 def approx_sku_demand(spark: SparkSession, base: str) -> DataFrame:
     return demand.approx_sku_demand(Tables(spark, base).carton_picks)
 

@@ -249,3 +249,14 @@ def test_velocity_classes_cut_inclusively_per_site(spark):
            for r in pareto.velocity_classes(one.unionByName(two)).collect()}
     assert got == {("864", 1): (50, "A"), ("864", 2): (80, "A"), ("864", 3): (90, "B"),
                    ("864", 4): (95, "B"), ("864", 5): (100, "C"), ("12", 1): (100, "C")}
+
+
+def test_pick_type_trend_weeks_start_on_monday(spark):
+    sunday = dt.datetime(2023, 1, 15, 23, 59, tzinfo=dt.timezone.utc)
+    monday = dt.datetime(2023, 1, 16, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [pick(1, 10, picked=sunday), pick(1, 11, picked=sunday), pick(2, 10, picked=monday),
+            pick(3, 10, picked=monday, status="99"), pick(4, 10, pick_type="BREAKPACK", picked=monday)]
+    got = {(r["pick_type"], r["week_start"]): (r["carton_count"], r["line_count"])
+           for r in demand.pick_type_trend(picks_df(spark, rows)).collect()}
+    assert got == {("FULL CASE", dt.date(2023, 1, 9)): (1, 2), ("FULL CASE", dt.date(2023, 1, 16)): (1, 1),
+                   ("BREAKPACK", dt.date(2023, 1, 16)): (1, 1)}

@@ -13,6 +13,7 @@ CASES = [
     ("cartons_by_type", jobs.cartons_by_type, demand.CARTONS_BY_TYPE_SQL),
     ("sku_demand_by_site_period", jobs.sku_demand_by_site_period, demand.SKU_DEMAND_BY_SITE_PERIOD_SQL),
     ("pick_type_mix_by_site", jobs.pick_type_mix_by_site, demand.PICK_TYPE_MIX_BY_SITE_SQL),
+    ("pick_type_trend", jobs.pick_type_trend, demand.PICK_TYPE_TREND_SQL),
     ("item_master", jobs.build_item_master, master.ITEM_MASTER_SQL),
     ("item_master_all_sites", jobs.item_master_all_sites, master.ITEM_MASTER_ALL_SITES_SQL),
     ("distinct_item_details", jobs.distinct_item_details, master.DISTINCT_ITEM_DETAILS_SQL),
