@@ -77,6 +77,39 @@ def head_vendor_summary(head: DataFrame) -> DataFrame:
                  F.avg("lead_time_quoted").alias("mean_lead_time_quoted")))
 
 
+def vendor_lead_time_gap(head: DataFrame) -> DataFrame:
+    """Per vendor of the head: items, space, mean quoted and forecast lead times and their mean gap.
+
+    The gap averages forecast minus quoted over rows carrying both, so a
+    vendor whose real lead times run past its terms shows a positive gap.
+    """
+    gap = F.col("lead_time_forecast") - F.col("lead_time_quoted")
+    return (head.groupBy("vendor_id", "vendor_name")
+            .agg(F.count_distinct("sku").alias("items"),
+                 F.coalesce(F.sum("total_space"), F.lit(0.0)).alias("total_space"),
+                 F.avg("lead_time_quoted").alias("mean_lead_time_quoted"),
+                 F.avg("lead_time_forecast").alias("mean_lead_time_forecast"),
+                 F.avg(gap).alias("mean_lead_time_gap")))
+
+
+def days_of_cover(snapshot: DataFrame, demand: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Stock on hand over the daily forecast for every snapshot row of an item with demand.
+
+    The daily forecast is the four-week forecast over 28 days; cover is NULL
+    without stock or a positive forecast.  ``cover_flag`` compares cover with
+    the horizon the slots are sized for: under, even or over.
+    """
+    daily = F.col("forecast_4wk") / 28.0
+    cover = F.when(F.col("forecast_4wk") > 0, F.col("units_on_hand") / daily)
+    flag = (F.when(F.col("days_of_cover") < horizon_days, F.lit("under"))
+            .when(F.col("days_of_cover") > horizon_days, F.lit("over"))
+            .when(F.col("days_of_cover").isNotNull(), F.lit("even")))
+    items = snapshot.join(demand.select("sku"), "sku", "left_semi")
+    return (items.select("sku", "units_on_hand", "forecast_4wk", daily.alias("daily_forecast"),
+                         cover.alias("days_of_cover"))
+            .withColumn("cover_flag", flag))
+
+
 def cluster_department_mix(head: DataFrame, centres=DEFAULT_CENTRES) -> DataFrame:
     """Head rows and space per (given-centre cluster, department), each row labelled on its own point."""
     labelled = assign_nearest(standardize(head), Z_FEATURES, centres, distance=None)
@@ -169,6 +202,26 @@ SELECT vendor_id, vendor_name, CAST(COUNT(DISTINCT sku) AS BIGINT) AS items,
 FROM ({_head()}) h GROUP BY vendor_id, vendor_name
 """
 
+VENDOR_LEAD_TIME_GAP_SQL = f"""
+SELECT vendor_id, vendor_name, CAST(COUNT(DISTINCT sku) AS BIGINT) AS items,
+       COALESCE(SUM(total_space), 0.0) AS total_space, AVG(lead_time_quoted) AS mean_lead_time_quoted,
+       AVG(lead_time_forecast) AS mean_lead_time_forecast,
+       AVG(lead_time_forecast - lead_time_quoted) AS mean_lead_time_gap
+FROM ({_head()}) h GROUP BY vendor_id, vendor_name
+"""
+
+DAYS_OF_COVER_SQL = f"""
+WITH c AS (
+  SELECT sku, units_on_hand, forecast_4wk, forecast_4wk / 28.0 AS daily_forecast,
+         CASE WHEN forecast_4wk > 0 THEN units_on_hand / (forecast_4wk / 28.0) END AS days_of_cover
+  FROM replenishment_forecasts
+  WHERE site_number = '864' AND run_date = DATE '2023-05-02'
+    AND sku IN (SELECT sku FROM ({_master()}) m))
+SELECT c.*, CASE WHEN days_of_cover < 14 THEN 'under' WHEN days_of_cover > 14 THEN 'over'
+                 WHEN days_of_cover IS NOT NULL THEN 'even' END AS cover_flag
+FROM c
+"""
+
 ASSIGN_CLUSTERS_SQL = f"""
 WITH z AS ({_scaled_head()}),
 l AS (SELECT sku, zs, zf, {_nearest_default_centre()} AS cluster FROM z)

@@ -282,6 +282,15 @@ def head_vendor_summary(spark: SparkSession, base: str) -> DataFrame:
     return reports.head_vendor_summary(_head(spark, base))
 
 
+def vendor_lead_time_gap(spark: SparkSession, base: str) -> DataFrame:
+    return reports.vendor_lead_time_gap(_head(spark, base))
+
+
+def days_of_cover(spark: SparkSession, base: str) -> DataFrame:
+    """Days of stock for the master site's items with full-case demand, at the master's run date."""
+    return reports.days_of_cover(load_forecast_snapshot(spark, base), _master_demand(spark, base))
+
+
 def cluster_department_mix(spark: SparkSession, base: str) -> DataFrame:
     return reports.cluster_department_mix(_head(spark, base))
 

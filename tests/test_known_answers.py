@@ -260,3 +260,15 @@ def test_pick_type_trend_weeks_start_on_monday(spark):
            for r in demand.pick_type_trend(picks_df(spark, rows)).collect()}
     assert got == {("FULL CASE", dt.date(2023, 1, 9)): (1, 2), ("FULL CASE", dt.date(2023, 1, 16)): (1, 1),
                    ("BREAKPACK", dt.date(2023, 1, 16)): (1, 1)}
+
+
+def test_days_of_cover_edges(spark):
+    snap = spark.createDataFrame(
+        [(1, 10, 28.0), (1, 10, 28.0), (2, None, 28.0), (3, 5, 0.0), (4, 5, -2.0), (5, 14, 28.0), (6, 100, 28.0),
+         (7, 1, 28.0)],
+        "sku bigint, units_on_hand bigint, forecast_4wk double")
+    demand_skus = spark.createDataFrame([(s,) for s in (1, 2, 3, 4, 5, 6)], "sku bigint")
+    got = sorted((r["sku"], r["days_of_cover"], r["cover_flag"])
+                 for r in reports.days_of_cover(snap, demand_skus).collect())
+    assert got == [(1, 10.0, "under"), (1, 10.0, "under"), (2, None, None), (3, None, None), (4, None, None),
+                   (5, 14.0, "even"), (6, 100.0, "over")]

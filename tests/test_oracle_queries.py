@@ -43,6 +43,8 @@ CASES = [
     ("item_master_gap_report", jobs.item_master_gap_report, reports.ITEM_MASTER_GAP_REPORT_SQL),
     ("head_space_by_department", jobs.head_space_by_department, reports.HEAD_SPACE_BY_DEPARTMENT_SQL),
     ("head_vendor_summary", jobs.head_vendor_summary, reports.HEAD_VENDOR_SUMMARY_SQL),
+    ("vendor_lead_time_gap", jobs.vendor_lead_time_gap, reports.VENDOR_LEAD_TIME_GAP_SQL),
+    ("days_of_cover", jobs.days_of_cover, reports.DAYS_OF_COVER_SQL),
     ("assign_clusters", jobs.assign_clusters, reports.ASSIGN_CLUSTERS_SQL),
     ("squared_silhouette", jobs.squared_silhouette, reports.SQUARED_SILHOUETTE_SQL),
     ("cluster_department_mix", jobs.cluster_department_mix, reports.CLUSTER_DEPARTMENT_MIX_SQL),
