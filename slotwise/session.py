@@ -18,7 +18,11 @@ OUTPUT_DIR_CONF = "spark.slotwise.outputDir"
 
 def build_session(master: str = "local[*]", app: str = "slotwise", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on and UTC session time."""
+    """A session with adaptive execution on, UTC session time and RocksDB streaming state.
+
+    Streaming state (the distinct cartons behind live demand) lives in
+    RocksDB on executor disk with changelog checkpoints, not in the JVM heap.
+    """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,6 +30,9 @@ def build_session(master: str = "local[*]", app: str = "slotwise", shuffle_parti
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
