@@ -106,11 +106,19 @@ def pareto_head_by_site(master_by_site: DataFrame, threshold: float = PARETO_THR
                        "avg_rank", "forecast_2wk", "total_space")
 
 
+def _period_demand(picks: DataFrame, scope: PickScope) -> DataFrame:
+    """Distinct cartons per period and item over every period of the scope's year, any hub."""
+    return (valid_pick_lines(picks, scope.with_(periods=None, hub=None))
+            .groupBy("fiscal_period", "sku")
+            .agg(F.count_distinct("carton_id").alias("carton_count")))
+
+
 def pareto_head_by_period(picks: DataFrame, scope: PickScope, threshold: float = PARETO_THRESHOLD) -> DataFrame:
     """The demand head of one site for each period of the scope's year."""
-    demand = (valid_pick_lines(picks, scope.with_(periods=None, hub=None))
-              .groupBy("fiscal_period", "sku")
-              .agg(F.count_distinct("carton_id").alias("carton_count")))
+    return _head_of_periods(_period_demand(picks, scope), threshold)
+
+
+def _head_of_periods(demand: DataFrame, threshold: float) -> DataFrame:
     curve = cumulative_curve(demand, groups=["fiscal_period"])
     total = F.col("_total_cum_cartons")
     head = curve.where(F.col("cum_cartons").cast("double") <= F.lit(float(threshold)) * total.cast("double"))
@@ -118,6 +126,42 @@ def pareto_head_by_period(picks: DataFrame, scope: PickScope, threshold: float =
     return head.select("fiscal_period", "sku", "carton_count", "cum_cartons", "cum_pct", "avg_rank")
 
 
+def _period_number(period: Column) -> Column:
+    """Number of a period code such as '7_CTS'; NULL when the code has none."""
+    return F.split(period, "_").getItem(0).try_cast("int")
+
+
+def head_churn_by_period(picks: DataFrame, scope: PickScope, threshold: float = PARETO_THRESHOLD) -> DataFrame:
+    """How the head changes from each period to the next within the scope's year.
+
+    Per period with demand: head_items, and against the period numbered one
+    lower: entered (in this head only), exited (in that head only) and stayed
+    (in both).  The first period, or one whose code carries no number, has
+    no previous period and gets NULL moves.  Items are matched by an
+    equi-join on (period number, item), never by pairing rows.
+    """
+    demand = _period_demand(picks, scope)
+    head = _head_of_periods(demand, threshold).select("fiscal_period", "sku")
+    number = _period_number(F.col("fiscal_period"))
+    now = head.select(number.alias("_n"), "sku").where(F.col("_n").isNotNull())
+    before = now.select((F.col("_n") + 1).alias("_n"), "sku")
+    stayed = now.join(before, ["_n", "sku"], "inner").groupBy("_n").agg(F.count(F.lit(1)).alias("_stayed"))
+    previous = before.groupBy("_n").agg(F.count(F.lit(1)).alias("_previous"))
+    sizes = head.groupBy("fiscal_period").agg(F.count(F.lit(1)).alias("_items")).withColumnRenamed(
+        "fiscal_period", "_p")
+    periods = demand.select("fiscal_period").distinct().withColumn("_n", number)
+    out = (periods.join(sizes, periods["fiscal_period"].eqNullSafe(sizes["_p"]), "left")
+           .join(stayed, "_n", "left").join(previous, "_n", "left"))
+    items = F.coalesce(F.col("_items"), F.lit(0)).cast("long")
+    kept = F.coalesce(F.col("_stayed"), F.lit(0)).cast("long")
+    had = F.coalesce(F.col("_previous"), F.lit(0)).cast("long")
+    comparable = F.col("_n") > 1
+    return out.select("fiscal_period", items.alias("head_items"),
+                      F.when(comparable, items - kept).alias("entered"),
+                      F.when(comparable, had - kept).alias("exited"),
+                      F.when(comparable, kept).alias("stayed"))
+
+
 # Cumulative carton shares closing velocity classes A and B; rows past the
 # last cut are class C.
 VELOCITY_CUTS = (("A", 0.80), ("B", 0.95))
@@ -142,7 +186,7 @@ def velocity_classes(master_by_site: DataFrame, cuts: Sequence[tuple[str, float]
 
 __all__ = ["forecast_horizon", "pareto_head", "usage_share", "cumulative_demand_curve", "average_rank",
            "pareto_threshold_sweep", "pareto_head_by_site", "pareto_head_by_period", "demand_order",
-           "velocity_classes"]
+           "velocity_classes", "head_churn_by_period"]
 
 
 # Cross-check SQL (DuckDB dialect) over the source tables registered by name.
@@ -282,3 +326,24 @@ SELECT site_number, sku, carton_count, cum_cartons, cum_pct,
             ELSE 'C' END AS velocity_class
 FROM ({_by_site_curve_sql()}) x
 """
+
+HEAD_CHURN_BY_PERIOD_SQL = f"""
+WITH h AS (SELECT fiscal_period, sku, TRY_CAST(split_part(fiscal_period, '_', 1) AS INTEGER) AS n
+           FROM ({PARETO_HEAD_BY_PERIOD_SQL}) x),
+p AS (SELECT DISTINCT fiscal_period, TRY_CAST(split_part(fiscal_period, '_', 1) AS INTEGER) AS n
+      FROM carton_picks
+      WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
+        AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
+        AND valid_period = 'Y' AND site_code = '00864' AND fiscal_year = '2023'
+        AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE')
+SELECT p.fiscal_period,
+       CAST((SELECT COUNT(*) FROM h WHERE h.fiscal_period IS NOT DISTINCT FROM p.fiscal_period) AS BIGINT)
+         AS head_items,
+       CASE WHEN p.n > 1 THEN CAST((SELECT COUNT(*) FROM h a WHERE a.n = p.n AND NOT EXISTS
+         (SELECT 1 FROM h b WHERE b.n = a.n - 1 AND b.sku = a.sku)) AS BIGINT) END AS entered,
+       CASE WHEN p.n > 1 THEN CAST((SELECT COUNT(*) FROM h b WHERE b.n = p.n - 1 AND NOT EXISTS
+         (SELECT 1 FROM h a WHERE a.n = p.n AND a.sku = b.sku)) AS BIGINT) END AS exited,
+       CASE WHEN p.n > 1 THEN CAST((SELECT COUNT(*) FROM h a JOIN h b ON b.sku = a.sku AND b.n = a.n - 1
+         WHERE a.n = p.n) AS BIGINT) END AS stayed
+FROM p
+"""

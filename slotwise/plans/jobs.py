@@ -144,6 +144,11 @@ def pareto_head_by_site(spark: SparkSession, base: str) -> DataFrame:
     return pareto.pareto_head_by_site(item_master_by_site_frame(spark, base))
 
 
+def head_churn_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Items entering, leaving and staying in the master site's head from period to period."""
+    return pareto.head_churn_by_period(Tables(spark, base).carton_picks, DEFAULT_MASTER.demand)
+
+
 def velocity_classes(spark: SparkSession, base: str) -> DataFrame:
     """ABC velocity class of every site's full-case items by cumulative carton share."""
     return pareto.velocity_classes(item_master_by_site_frame(spark, base))

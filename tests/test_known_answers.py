@@ -272,3 +272,19 @@ def test_days_of_cover_edges(spark):
                  for r in reports.days_of_cover(snap, demand_skus).collect())
     assert got == [(1, 10.0, "under"), (1, 10.0, "under"), (2, None, None), (3, None, None), (4, None, None),
                    (5, 14.0, "even"), (6, 100.0, "over")]
+
+
+def test_head_churn_between_periods(spark):
+    from slotwise.params import DEFAULT_MASTER
+    cartons = {"1_CTS": {1: 6, 2: 2, 3: 1, 4: 1}, "2_CTS": {2: 6, 3: 2, 1: 1, 5: 1},
+               "4_CTS": {3: 6, 2: 2, 6: 1, 7: 1}}
+    rows, carton = [], 0
+    for period, per_sku in cartons.items():
+        for sku, n in per_sku.items():
+            for _ in range(n):
+                carton += 1
+                rows.append(pick(carton, sku, period=period))
+    rows.append(rows[0])  # a repeated line changes nothing
+    got = {r["fiscal_period"]: tuple(r)[1:]
+           for r in pareto.head_churn_by_period(picks_df(spark, rows), DEFAULT_MASTER.demand).collect()}
+    assert got == {"1_CTS": (2, None, None, None), "2_CTS": (2, 1, 1, 1), "4_CTS": (2, 2, 0, 0)}
