@@ -288,3 +288,13 @@ def test_head_churn_between_periods(spark):
     got = {r["fiscal_period"]: tuple(r)[1:]
            for r in pareto.head_churn_by_period(picks_df(spark, rows), DEFAULT_MASTER.demand).collect()}
     assert got == {"1_CTS": (2, None, None, None), "2_CTS": (2, 1, 1, 1), "4_CTS": (2, 2, 0, 0)}
+
+
+def test_vendor_lead_time_gap_averages_rows_with_both_times(spark):
+    schema = ("sku bigint, vendor_id bigint, vendor_name string, total_space double, "
+              "lead_time_quoted double, lead_time_forecast double")
+    head = spark.createDataFrame(
+        [(1, 7, "Acme", 2.0, 10.0, 14.0), (2, 7, "Acme", None, 20.0, None), (2, 7, "Acme", 1.0, None, 30.0),
+         (3, 7, "Acme ", 4.0, 5.0, 5.0)], schema)
+    got = {r["vendor_name"]: tuple(r)[2:] for r in reports.vendor_lead_time_gap(head).collect()}
+    assert got == {"Acme": (2, 3.0, 15.0, 22.0, 4.0), "Acme ": (1, 4.0, 5.0, 5.0, 0.0)}
