@@ -184,9 +184,38 @@ def velocity_classes(master_by_site: DataFrame, cuts: Sequence[tuple[str, float]
     return curve.select(*groups, "sku", "carton_count", "cum_cartons", "cum_pct", label.alias("velocity_class"))
 
 
+def velocity_class_changes(picks: DataFrame, scope: PickScope, cuts: Sequence[tuple[str, float]] = VELOCITY_CUTS
+                           ) -> DataFrame:
+    """Items whose ABC class moved between consecutive periods, for every site.
+
+    Classes come from each (site, period)'s own full-case demand.  For a
+    period numbered n > 1 with demand at a site, every item whose class
+    differs from its class in period n - 1 is reported; an item without
+    demand in one of the two periods has a NULL class there.  Periods are
+    matched by an equi-join on (site, period number, item).
+    """
+    from slotwise.operators.master import site_number_of
+    lines = valid_pick_lines(picks, scope.with_(site=None, hub=None, periods=None))
+    demand = (lines.withColumn("site_number", site_number_of())
+              .groupBy("site_number", "fiscal_period", "sku")
+              .agg(F.count_distinct("carton_id").alias("carton_count")))
+    classes = velocity_classes(demand, cuts, groups=("site_number", "fiscal_period"))
+    number = _period_number(F.col("fiscal_period"))
+    now = (classes.select("site_number", number.alias("_n"), "sku", "velocity_class")
+           .where(F.col("_n").isNotNull()))
+    before = now.select("site_number", (F.col("_n") + 1).alias("_n"), "sku",
+                        F.col("velocity_class").alias("previous_class"))
+    periods = (demand.select("site_number", "fiscal_period").distinct()
+               .withColumn("_n", number).where(F.col("_n") > 1))
+    moves = now.join(before, ["site_number", "_n", "sku"], "full")
+    return (moves.join(periods, ["site_number", "_n"], "inner")
+            .where(~F.col("velocity_class").eqNullSafe(F.col("previous_class")))
+            .select("site_number", "fiscal_period", "sku", "previous_class", "velocity_class"))
+
+
 __all__ = ["forecast_horizon", "pareto_head", "usage_share", "cumulative_demand_curve", "average_rank",
            "pareto_threshold_sweep", "pareto_head_by_site", "pareto_head_by_period", "demand_order",
-           "velocity_classes", "head_churn_by_period"]
+           "velocity_classes", "head_churn_by_period", "velocity_class_changes"]
 
 
 # Cross-check SQL (DuckDB dialect) over the source tables registered by name.
@@ -347,3 +376,33 @@ SELECT p.fiscal_period,
          WHERE a.n = p.n) AS BIGINT) END AS stayed
 FROM p
 """
+
+VELOCITY_CLASS_CHANGES_SQL = """
+WITH d AS (
+  SELECT CASE WHEN ltrim(site_code, '0') = '' THEN '0' ELSE ltrim(site_code, '0') END AS site_number,
+         fiscal_period, sku, CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count
+  FROM carton_picks
+  WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
+    AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
+    AND valid_period = 'Y' AND fiscal_year = '2023' AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE'
+  GROUP BY 1, 2, 3),
+c AS (
+  SELECT d.*, TRY_CAST(split_part(fiscal_period, '_', 1) AS INTEGER) AS n,
+         SUM(carton_count) OVER (PARTITION BY site_number, fiscal_period ORDER BY carton_count DESC, sku ASC
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         SUM(carton_count) OVER (PARTITION BY site_number, fiscal_period) AS t
+  FROM d),
+k AS (
+  SELECT site_number, n, sku,
+         CASE WHEN CAST(cum AS DOUBLE) <= CAST(0.80 AS DOUBLE) * CAST(t AS DOUBLE) THEN 'A'
+              WHEN CAST(cum AS DOUBLE) <= CAST(0.95 AS DOUBLE) * CAST(t AS DOUBLE) THEN 'B' ELSE 'C' END AS cls
+  FROM c WHERE n IS NOT NULL),
+moves AS (
+  SELECT COALESCE(a.site_number, b.site_number) AS site_number, COALESCE(a.n, b.n + 1) AS n,
+         COALESCE(a.sku, b.sku) AS sku, b.cls AS previous_class, a.cls AS velocity_class
+  FROM k a FULL OUTER JOIN k b ON a.site_number = b.site_number AND a.n = b.n + 1 AND a.sku = b.sku),
+p AS (SELECT DISTINCT site_number, fiscal_period, TRY_CAST(split_part(fiscal_period, '_', 1) AS INTEGER) AS n FROM d)
+SELECT m.site_number, p.fiscal_period, m.sku, m.previous_class, m.velocity_class
+FROM moves m JOIN p ON p.site_number = m.site_number AND p.n = m.n
+WHERE p.n > 1 AND m.previous_class IS DISTINCT FROM m.velocity_class
+"""

@@ -149,6 +149,11 @@ def head_churn_by_period(spark: SparkSession, base: str) -> DataFrame:
     return pareto.head_churn_by_period(Tables(spark, base).carton_picks, DEFAULT_MASTER.demand)
 
 
+def velocity_class_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Items of every site whose ABC class moved between consecutive periods of the master's year."""
+    return pareto.velocity_class_changes(Tables(spark, base).carton_picks, DEFAULT_MASTER.demand)
+
+
 def velocity_classes(spark: SparkSession, base: str) -> DataFrame:
     """ABC velocity class of every site's full-case items by cumulative carton share."""
     return pareto.velocity_classes(item_master_by_site_frame(spark, base))

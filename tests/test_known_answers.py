@@ -298,3 +298,17 @@ def test_vendor_lead_time_gap_averages_rows_with_both_times(spark):
          (3, 7, "Acme ", 4.0, 5.0, 5.0)], schema)
     got = {r["vendor_name"]: tuple(r)[2:] for r in reports.vendor_lead_time_gap(head).collect()}
     assert got == {"Acme": (2, 3.0, 15.0, 22.0, 4.0), "Acme ": (1, 4.0, 5.0, 5.0, 0.0)}
+
+
+def test_velocity_class_changes_between_periods(spark):
+    from slotwise.params import DEFAULT_MASTER
+    cartons = {"1_CTS": {1: 8, 2: 1, 3: 1}, "2_CTS": {2: 8, 1: 1, 4: 1}}
+    rows, carton = [], 0
+    for period, per_sku in cartons.items():
+        for sku, n in per_sku.items():
+            for _ in range(n):
+                carton += 1
+                rows.append(pick(carton, sku, period=period))
+    got = {tuple(r) for r in pareto.velocity_class_changes(picks_df(spark, rows), DEFAULT_MASTER.demand).collect()}
+    assert got == {("864", "2_CTS", 1, "A", "B"), ("864", "2_CTS", 2, "B", "A"),
+                   ("864", "2_CTS", 3, "C", None), ("864", "2_CTS", 4, None, "C")}

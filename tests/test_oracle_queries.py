@@ -28,6 +28,7 @@ CASES = [
     ("pareto_threshold_sweep", jobs.pareto_threshold_sweep, pareto.PARETO_THRESHOLD_SWEEP_SQL),
     ("pareto_head_by_site", jobs.pareto_head_by_site, pareto.PARETO_HEAD_BY_SITE_SQL),
     ("head_churn_by_period", jobs.head_churn_by_period, pareto.HEAD_CHURN_BY_PERIOD_SQL),
+    ("velocity_class_changes", jobs.velocity_class_changes, pareto.VELOCITY_CLASS_CHANGES_SQL),
     ("velocity_classes", jobs.velocity_classes, pareto.VELOCITY_CLASSES_SQL),
     ("pareto_head_by_period", jobs.pareto_head_by_period, pareto.PARETO_HEAD_BY_PERIOD_SQL),
     ("space_requirement", jobs.space_requirement, features.SPACE_REQUIREMENT_SQL),
