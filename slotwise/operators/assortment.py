@@ -1,8 +1,8 @@
 """Site assortment: how many items each site lists, and how many are active.
 
-The reference figure for active items counts distinct values of
+The established report's active-item figure counts distinct values of
 ``sku if active else 0``: every site with any inactive row gains one.  Both
-that figure and the exact count are kept.  Counting reduces the table to one
+that sentinel figure and the exact count are kept.  Counting reduces the table to one
 row per (site, name, item) first, so the second aggregation only sees items.
 """
 
