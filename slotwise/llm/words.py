@@ -72,11 +72,15 @@ class Chunk:
         return sums[self.begins[1:] - 1] - sums[self.begins[:-1]]
 
 
-def chunks(texts: Iterable[str | None], lower: bool) -> Iterator[Chunk]:
+def encoded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
+def chunks(texts: Iterable[str | bytes | None], lower: bool) -> Iterator[Chunk]:
     """The texts in order; ``lower`` puts A to Z in lower case.  None counts as empty."""
     held, size, first = [], 0, 0
     for text in texts:
-        raw = (text or "").encode("utf-8", "surrogatepass")
+        raw = text if isinstance(text, bytes) else encoded(text)
         held.append(raw.lower() if lower else raw)
         size += len(raw) + 1
         if size >= CHUNK_BYTES:
