@@ -9,6 +9,7 @@ the band decides on each.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ EDIT_PERCENT = 8
 #: Benchmark text that one pass over the documents looks for.
 BLOCK_CHARS = 16_000_000
 FILTER_BITS = 22
+ALIGNED_AT_ONCE = 1000
 
 
 def normal(text: str | None) -> bytes:
@@ -104,36 +106,43 @@ def regions(chunk: words.Chunk, segments: Segments) -> Iterator[tuple[int, int,
             yield own // len(lengths), own % len(lengths), slot * 2 * width - shift - SEGMENT_CHARS
 
 
-def aligned(segment: bytes, text: bytes) -> tuple[int, int]:
-    """Fewest edits that turn ``segment`` into a part of ``text``, and where the first such part ends."""
-    exact = text.find(segment)
-    if exact >= 0:
-        return 0, exact + len(segment)
-    symbols = np.frombuffer(text, np.uint8)
-    steps = np.arange(len(symbols) + 1)
-    row = np.zeros(len(symbols) + 1, np.int64)
-    for symbol in segment:
-        below = row + 1
-        below[1:] = np.minimum(below[1:], row[:-1] + (symbols != symbol))
-        row = np.minimum.accumulate(below - steps) + steps
-    end = int(row.argmin())
-    return int(row[end]), end
-
-
-def leaks(texts: Sequence[str | None], segments: Segments) -> Iterator[tuple[int, int, int, int]]:
-    """(text, item, end, edits) of each segment found; ``end`` is a byte place in the normal text."""
+def aligned(segments: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
+    """Fewest edits that turn each segment into a part of its text; segments are of one length."""
+    width = max(map(len, texts))
+    symbols = np.frombuffer(b"".join(t.ljust(width, b"\n") for t in texts), np.uint8).reshape(len(texts), width)
+    own = np.frombuffer(b"".join(segments), np.uint8).reshape(len(texts), -1)
+    steps = np.arange(width + 1, dtype=np.int16)
+    row = np.zeros((len(texts), width + 1), np.int16)
+    for k in range(own.shape[1]):
+        below = row + np.int16(1)
+        below[:, 1:] = np.minimum(below[:, 1:], row[:, :-1] + (symbols != own[:, k, None]))
+        row = np.minimum.accumulate(below - steps, axis=1) + steps
+    return row.min(axis=1)
+
+
+def leaks(texts: Sequence[str | None], segments: Segments) -> Iterator[tuple[int, int, int]]:
+    """(text, segment, edits) of each segment found, with the fewest edits."""
     width = 2 * budget(SEGMENT_CHARS) + 1
     for chunk in words.chunks(map(normal, texts), lower=False):
-        seen = set()
+        best: dict[tuple[int, int], int] = {}
+        close = defaultdict(list)
         for text, segment, diagonal in regions(chunk, segments):
             own, begin, end = segments.texts[segment], chunk.begins[text], chunk.begins[text + 1] - 1
             first = begin + max(diagonal - width, 0)
             part = chunk.data[first : min(begin + diagonal + 3 * width + len(own), end)].tobytes()
-            edits, stop = aligned(own, part)
-            place = (text, segment, int(first - begin) + stop)
-            if edits <= budget(len(own)) and place not in seen:
-                seen.add(place)
-                yield chunk.first + text, segments.items[segment], place[2], edits
+            if own in part:
+                best[text, segment] = 0
+            else:
+                close[len(own)].append((text, segment, own, part))
+        for length, found in close.items():
+            for at in range(0, len(found), ALIGNED_AT_ONCE):
+                some = found[at : at + ALIGNED_AT_ONCE]
+                for (text, segment, _, _), edits in zip(some, aligned([x[2] for x in some], [x[3] for x in some]),
+                                                        strict=True):
+                    if edits <= budget(length):
+                        best[text, segment] = min(best.get((text, segment), length), int(edits))
+        for (text, segment), edits in best.items():
+            yield chunk.first + text, segment, edits
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -154,7 +163,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 ids = batch["doc_id"].to_numpy()
-                found = [(ids[text], item, edits) for text, item, _, edits in leaks(batch["text"], shared.value)]
+                found = [(ids[text], shared.value.items[segment], edits)
+                         for text, segment, edits in leaks(batch["text"], shared.value)]
                 yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits"])
 
         return documents.select("doc_id", "text").mapInPandas(search, schema)
