@@ -90,7 +90,7 @@ def lookup(keys: Sequence[str], files: DigestList) -> list[str | None]:
     for i in np.flatnonzero(table["digest"][np.minimum(at, len(table) - 1)] == digests):
         place = at[i]
         while place < len(table) and table["digest"][place] == digests[i]:  # entries may share a digest
-            entry, verdict = bytes(strings[table["start"][place] : table["end"][place] - 1]).decode().split("\t")
+            entry, _, verdict = bytes(strings[table["start"][place] : table["end"][place] - 1]).decode().rpartition("\t")
             if entry == keys[i]:
                 found[i] = verdict
             place += 1
