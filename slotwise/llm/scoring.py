@@ -22,8 +22,8 @@ from slotwise.llm import tables, words
 #: Words with vectors of their own, the end of a text included; class 0 stands for all others.
 CLASSES = 1024
 WIDTH = 16
-NOISE = 32
-BATCH = 8192
+NOISE = 64
+BATCH = 1024
 RATE = 0.1
 #: Words whose counts every executor holds; counts of rarer ones are joined.
 HELD_WORDS = 1 << 20
@@ -116,7 +116,7 @@ class Model:
     """Vectors of words as the last and the last but one token, as the next token, and a bias."""
 
     def __init__(self, shares: np.ndarray, table: np.ndarray | None = None):
-        self.shares = shares
+        self.drawn, self.expected = np.cumsum(shares), np.log(NOISE * shares)
         if table is None:
             table = np.random.default_rng(5).normal(0, 0.05, (CLASSES, 3 * WIDTH + 1)).astype(np.float32)
             table[:, -1] = np.log(shares)
@@ -132,20 +132,20 @@ class Model:
 
     def step(self, last: np.ndarray, second: np.ndarray, word: np.ndarray) -> None:
         one, two, own = (slice(k * WIDTH, (k + 1) * WIDTH) for k in range(3))
-        table, noise = self.table, self.rng.choice(CLASSES, NOISE, p=self.shares / self.shares.sum(dtype=np.float64))
+        table, noise = self.table, np.searchsorted(self.drawn, self.rng.random(NOISE, np.float32) * self.drawn[-1])
         context = table[last, one] + table[second, two]
-        chance = lambda score, w: 1 / (1 + np.exp(np.log(NOISE * self.shares[w]) - score))
-        right = 1 - chance((context * table[word, own]).sum(1) + table[word, -1], word)
-        wrong = -chance(context @ table[noise, own].T + table[noise, -1], noise)
-        pull = right[:, None] * table[word, own] + wrong @ table[noise, own]
+        vectors, noisy = table[word, own], table[noise, own]
+        chance = lambda score, w: 1 / (1 + np.exp(self.expected[w] - score))
+        right = 1 - chance((context * vectors).sum(1) + table[word, -1], word)
+        wrong = -chance(context @ noisy.T + table[noise, -1], noise)
+        pull = right[:, None] * vectors + wrong @ noisy
         change = np.zeros_like(table)
-        for k in range(WIDTH):
-            change[:, k] = np.bincount(last, pull[:, k], CLASSES)
-            change[:, WIDTH + k] = np.bincount(second, pull[:, k], CLASSES)
-            change[:, 2 * WIDTH + k] = np.bincount(word, right * context[:, k], CLASSES)
-        change[:, -1] = np.bincount(word, right, CLASSES)
-        np.add.at(change, (noise, own), wrong.T @ context)
-        np.add.at(change[:, -1], noise, wrong.sum(0))
+        for place, rows, values in ((one, last, pull), (two, second, pull), (own, word, right[:, None] * context),
+                                    (own, noise, wrong.T @ context), (slice(-1, None), word, right[:, None]),
+                                    (slice(-1, None), noise, wrong.sum(0)[:, None])):
+            order = np.argsort(rows, kind="stable")
+            firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
+            change[rows[order[firsts]], place] += np.add.reduceat(values[order], firsts)
         change /= len(word)
         self.steps += change**2
         self.table += RATE * change / np.sqrt(self.steps)
