@@ -22,7 +22,7 @@ MAX_REPEATED_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 #: Labelled rows that the forest and its cut are fitted on at most.
 FIT_ROWS = 20_000
-TREES, TREE_ROWS, DEPTH = 200, 256, 10
+TREES, TREE_ROWS, DEPTH = 100, 256, 10
 #: Share of good labelled documents that the cut may reject.
 GOOD_LOSS = 0.002
 
@@ -116,23 +116,28 @@ class Forest:
     depth: np.ndarray  # path length that a leaf stands for
 
     @classmethod
-    def fit(cls, rows: np.ndarray, seed: int = 42) -> Forest:
+    def fit(cls, rows: np.ndarray, low: np.ndarray, high: np.ndarray, seed: int = 42) -> Forest:
+        """Trees over ``rows``, split at random places of the box from ``low`` to ``high``.
+
+        Splits fall anywhere in the box, also where ``rows`` all have one
+        value, so what lies outside of them is soon alone.
+        """
         rng = np.random.default_rng(seed)
         nodes = 2 ** (DEPTH + 1) - 1
         column, value, depth = np.full((TREES, nodes), -1), np.zeros((TREES, nodes)), np.zeros((TREES, nodes))
         for tree in range(TREES):
-            open_nodes = [(0, 0, rows[rng.permutation(len(rows))[:TREE_ROWS]])]
+            open_nodes = [(0, 0, rows[rng.permutation(len(rows))[:TREE_ROWS]], low, high)]
             while open_nodes:
-                node, level, own = open_nodes.pop()
-                spread = np.flatnonzero(np.ptp(own, axis=0) > 0) if len(own) > 1 else []
-                if level == DEPTH or not len(spread):
+                node, level, own, least, most = open_nodes.pop()
+                if level == DEPTH or len(own) < 2:
                     depth[tree, node] = level + expected_depth(len(own))
                     continue
-                c = rng.choice(spread)
-                cut = rng.uniform(own[:, c].min(), own[:, c].max())
+                c = int(rng.integers(rows.shape[1]))
+                cut = rng.uniform(least[c], most[c])
                 column[tree, node], value[tree, node] = c, cut
-                left = own[:, c] <= cut
-                open_nodes += [(2 * node + 1, level + 1, own[left]), (2 * node + 2, level + 1, own[~left])]
+                left, edge = own[:, c] <= cut, np.arange(rows.shape[1]) == c
+                open_nodes += [(2 * node + 1, level + 1, own[left], least, np.where(edge, cut, most)),
+                               (2 * node + 2, level + 1, own[~left], np.where(edge, cut, least), most)]
         return cls(column, value, depth)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
@@ -183,7 +188,8 @@ def fit_judge(labelled: pd.DataFrame) -> Judge:
     bad = features(labelled[labelled["quality"] == 0])
     if len(good) < 2:
         return Judge(None, 1.0)
-    forest = Forest.fit(good[::2])
+    both = np.vstack([good, bad])
+    forest = Forest.fit(good[::2], both.min(axis=0), both.max(axis=0))
     kept, lost = np.sort(forest.scores(good[1::2])), np.sort(forest.scores(bad))
     least = kept[min(len(kept) - 1, int(np.ceil((1 - GOOD_LOSS) * len(kept))))]
     higher = lost[lost > least]
@@ -214,6 +220,21 @@ def judged(documents: DataFrame, judge: Judge) -> DataFrame:
     return statistics.mapInPandas(decide, f"{columns}, base_failed boolean, kept boolean")
 
 
+def filtered(documents: DataFrame, judge: Judge) -> DataFrame:
+    """The rows of ``documents`` whose ``text`` passes the fixed rules and the judge, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(judge)
+
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        kept = [np.zeros(0, bool)]
+        for chunk in words.chunks(texts, lower=False):
+            statistics = chunk_statistics(chunk)
+            kept.append(~base_failed(statistics) & shared.value.keeps(statistics))
+        return pd.Series(np.concatenate(kept))
+
+    return documents.filter(passes("text"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics and verdict of all documents, judged by a forest fitted on the labelled ones."""
     documents = tables.texts(spark, sf_dir)

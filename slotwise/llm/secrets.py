@@ -84,8 +84,8 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: Seq
         "blob", F.col("todo").alias("rules"), F.concat(*found).alias("findings"))
 
 
-def findings_by_version(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``versions`` without ``text`` but with ``findings``, an array of spans.
+def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``versions`` with ``findings``, an array of spans; NULL text becomes empty text.
 
     Findings of rule versions that are not in ``rules`` are left out.  Clean
     versions get an empty array.
@@ -95,10 +95,30 @@ def findings_by_version(versions: DataFrame, ledger: DataFrame, rules: Sequence[
             "rules", lambda key: key.isin([r.key for r in rules]) & key.startswith(F.concat(s["kind"], F.lit("@")))
         )).alias("findings"))
     per_blob = found.groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
-    return addressed(versions).drop("text").join(per_blob, "blob", "left").withColumn(
+    return addressed(versions).join(per_blob, "blob", "left").withColumn(
         "findings", F.coalesce("findings", F.array().cast(spans.SPAN_TYPE))).drop("blob")
 
 
+def masked(versions: DataFrame, ledger: DataFrame, mask: str) -> DataFrame:
+    """``versions`` with ``mask`` in place of every secret in ``text``; overlapping ones share a mask."""
+    found = F.array_sort(F.transform("findings", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    # Findings that overlap become one: each begins where all before it have ended.
+    merged = F.aggregate(found, F.array().cast("array<struct<start:int,end:int>>"), lambda done, s: F.when(
+        (F.size(done) > 0) & (s["start"] < F.element_at(done, -1)["end"]),
+        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
+            F.element_at(done, -1)["start"].alias("start"),
+            F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))).otherwise(
+        F.concat(done, F.array(s))))
+    text = F.col("text")
+    pieces = F.transform("places", lambda s, at: F.substring(
+        text, F.when(at == 0, 1).otherwise(F.get("places", at - 1)["end"] + 1),
+        s["start"] - F.when(at == 0, 0).otherwise(F.get("places", at - 1)["end"])))
+    last = F.substring(text, F.element_at("places", -1)["end"] + 1, F.length(text))
+    return with_findings(versions, ledger).withColumn("places", merged).withColumn("text", F.when(
+        F.size("places") > 0, F.array_join(F.concat(pieces, F.array(last)), mask)).otherwise(text)).select(
+        *versions.columns)
+
+
 def update_ledger(versions: DataFrame, folder: str, ledger: DataFrame | None = None,
                   rules: Sequence[Rule] = RULES) -> DataFrame:
     """Append what ``versions`` adds to the ledger stored in ``folder``; the whole ledger.
@@ -115,7 +135,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     ledger = update_ledger(documents, run_folder(spark, "secret-ledger"))
     kinds = [r.kind for r in RULES]
     count = lambda kind: F.size(spans.of_kinds(F.col("findings"), [kind])).cast("long").alias(f"n_{kind}")
-    return findings_by_version(documents, ledger).select(
+    return with_findings(documents, ledger).select(
         "doc_id", *[count(k) for k in BASE_KINDS],
         F.sha2(spans.written(spans.of_kinds(F.col("findings"), BASE_KINDS), BASE_KINDS), 256).alias("base_sha256"),
         spans.written(F.col("findings"), kinds).alias("spans"))
