@@ -113,12 +113,14 @@ def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np
 
 
 def joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Edges that tie together the documents which links between ``rows`` connect, one per document at most.
+    """``id`` and ``root`` of documents that links between ``rows`` connect.
 
-    Rows flagged ``asks`` are compared with all the others; each edge leads
-    to the smallest id of a connected part.
+    Rows flagged ``asks`` are compared with all the others.  The root is the
+    smallest id of a connected part, in a cluster of several blocks the hub if
+    the part holds it.  Roots have no row.
     """
-    rows = rows.sort_values("doc_id", ignore_index=True)
+    leads = (rows["blocks"] > 1) & (rows["doc_id"] == rows["hub"])
+    rows = rows.assign(follows=~leads).sort_values(["follows", "doc_id"], ignore_index=True)
     sets, asks = list(rows["shingles"]), np.flatnonzero(rows["asks"])
     links = similar([sets[i] for i in asks], sets, percent) if len(asks) and len(sets) > 1 else np.zeros((0, len(sets)))
     part, before = np.arange(len(rows)), None
@@ -127,7 +129,8 @@ def joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
         for i, linked in zip(asks, links, strict=False):
             own = np.append(np.flatnonzero(linked), i)
             part[own] = part[own].min()
-    return pd.DataFrame({"a": rows["doc_id"], "b": rows["doc_id"].to_numpy()[part]})[part != np.arange(len(rows))]
+    roots = rows[["doc_id", "blocks"]].assign(root=rows["doc_id"].to_numpy()[part])
+    return roots[roots["doc_id"] != roots["root"]].drop_duplicates("doc_id").rename(columns={"doc_id": "id"})
 
 
 def candidates(signed: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def candidates(signed: DataFrame) -> DataFrame:
 
 
 def confirmed(documents: DataFrame, clustered: DataFrame, percent: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect all documents which links within their cluster connect.
+    """``id`` and ``root`` of all documents that links within their cluster connect, except roots.
 
     Every block of a cluster is first compared with itself and with the
     cluster's hub, the document of largest weight.  In a cluster of several
@@ -166,7 +169,7 @@ def confirmed(documents: DataFrame, clustered: DataFrame, percent: int) -> DataF
     def compared(rows: DataFrame) -> DataFrame:
         kind = documents.schema["doc_id"].dataType.simpleString()
         return rows.groupBy("cluster", "part", "block").applyInPandas(
-            lambda own: joined(own, percent), f"a {kind}, b {kind}")
+            lambda own: joined(own, percent), f"id {kind}, blocks long, root {kind}")
 
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     all_blocks = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count).cast("long") - 1))
@@ -177,24 +180,21 @@ def confirmed(documents: DataFrame, clustered: DataFrame, percent: int) -> DataF
     first = compared(own.withColumns({"part": F.lit(0), "asks": F.lit(True)})).checkpoint()
 
     large = sets.filter("blocks > 1")
+    done = first.filter("blocks = 1").select("id", "root")
     if large.isEmpty():
-        return first
-    roots = components(first).withColumnRenamed("id", "doc_id")
-    placed = large.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    settled = placed.filter(is_hub).select("cluster", F.col("root").alias("main"))
-    apart = placed.select("doc_id", "cluster", "root").join(settled, "cluster").filter(
-        F.col("root") != F.col("main")).select("doc_id", "cluster")
-    parts = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts"))
-    asking = large.join(apart.select("doc_id"), "doc_id", "left_semi").join(parts, "cluster").withColumns({
-        "part": F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")), "asks": F.lit(True)}).withColumn(
+        return done
+    tied = first.filter("blocks > 1")
+    placed = large.join(tied.select(F.col("id").alias("doc_id"), "root"), "doc_id", "left").withColumn(
+        "apart", ~is_hub & ~F.col("root").eqNullSafe(F.col("hub"))).drop("root")
+    parts = placed.filter("apart").groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).alias("parts"))
+    flagged = placed.join(parts, "cluster").withColumn(
+        "own", F.when(F.col("apart"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))))
+    asking = flagged.filter("apart").withColumns({"part": F.col("own"), "asks": F.lit(True)}).withColumn(
         "block", all_blocks("blocks"))
-    asked = large.join(apart.select("doc_id"), "doc_id", "left_anti").join(parts, "cluster").withColumns({
-        "block": block, "asks": F.lit(False)}).withColumn("part", all_blocks("parts"))
-    # Documents apart from the hub also meet those of other parts.
-    others = large.join(apart.select("doc_id"), "doc_id", "left_semi").join(parts, "cluster").withColumns({
-        "block": block, "asks": F.lit(False)}).withColumn("part", all_blocks("parts")).filter(
-        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")) != F.col("part"))
-    return first.unionByName(compared(asking.unionByName(asked).unionByName(others)))
+    asked = flagged.withColumns({"block": block, "asks": F.lit(False)}).withColumn("part", all_blocks("parts")).filter(
+        ~F.col("own").eqNullSafe(F.col("part")))
+    edges = tied.unionByName(compared(asking.unionByName(asked)))
+    return done.unionByName(components(edges.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
 
 def find_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -209,8 +209,7 @@ def find_near_duplicates(documents: DataFrame, percent: int = SIMILAR_PERCENT) -
     """
     signed = signatures(documents).checkpoint()
     filled = signed.filter("n_shingles > 0")
-    links = confirmed(documents, candidates(filled), percent)
-    roots = components(links).withColumnRenamed("id", "first")
+    roots = confirmed(documents, candidates(filled), percent).withColumnRenamed("id", "first")
     groups = filled.groupBy("content").agg(F.min("doc_id").alias("first")).join(roots, "first", "left").select(
         "content", F.coalesce("root", "first").alias("component_id"))
     return signed.join(groups, "content", "left").select(
