@@ -32,10 +32,10 @@ Z_FEATURES = ("total_space_z", "forecast_2wk_z")
 # Default centres for labelling by given centres, numbered from 0, in the
 # (space z-score, forecast z-score) plane.
 DEFAULT_CENTRES = ((-0.5, -0.5), (-0.5, 0.5), (0.5, -0.5), (0.5, 0.5), (2.0, 2.0), (5.0, 5.0))
-# Partitions the points are hash-spread over before a fit, so that the
-# seeding sees the same layout on every run.
-FIT_PARTITIONS = 8
-MAX_REFINE_STEPS = 200
+# A fit has settled when no cluster's size changes and no centre moves
+# farther than this.  One that takes so many steps is given up with an error.
+SETTLED = 1e-9
+MAX_REFINE_STEPS = 10_000
 
 
 def _centre_array(centres: Sequence[Sequence[float]]) -> Column:
@@ -86,6 +86,7 @@ def refine(points: DataFrame, features: Sequence[str], centres: list[list[float]
            max_steps: int = MAX_REFINE_STEPS) -> list[list[float]]:
     """Lloyd steps until each centre is its members' mean; keeps ``target`` clusters."""
     centres = [list(map(float, c)) for c in centres]
+    sizes = None
     for _ in range(max_steps):
         labelled = assign_nearest(points, features, centres)
         stats = _cluster_stats(labelled, features)
@@ -99,10 +100,11 @@ def refine(points: DataFrame, features: Sequence[str], centres: list[list[float]
             continue
         moved = max((max(abs(a - b) for a, b in zip(old, cur)) for old, cur in zip(centres, new)),
                     default=0.0) if len(new) == len(centres) else float("inf")
-        centres = new
-        if moved <= 1e-12:
-            break
-    return centres
+        centres, before = new, sizes
+        sizes = [stats[i][0] for i in sorted(stats)]
+        if moved <= SETTLED and sizes == before:
+            return centres
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
 
 
 def ordered_centres(centres: list[list[float]]) -> list[list[float]]:
@@ -110,18 +112,22 @@ def ordered_centres(centres: list[list[float]]) -> list[list[float]]:
     return sorted(centres, key=lambda c: tuple(c))
 
 
-def prepare_points(df: DataFrame, features: Sequence[str], key: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Points hash-spread by key into a fixed layout, sorted, cut from lineage."""
+def prepare_points(df: DataFrame, features: Sequence[str], key: str) -> DataFrame:
+    """Points hash-spread by key, sorted, cut from lineage."""
     return (df.select(key, *features)
-            .repartition(partitions, key)
+            .repartition(key)
             .sortWithinPartitions(key, *features)
             .checkpoint(eager=True))
 
 
 def fit_centres(points: DataFrame, features: Sequence[str], k: int = CLUSTERS, seed: int = SEED,
-                max_iter: int = 300) -> list[list[float]]:
-    """Fit k-means and return the polished centres ordered by coordinates."""
-    target = distinct_points(points, features, k)
+                max_iter: int = 300, distinct: int | None = None) -> list[list[float]]:
+    """Fit k-means and return the polished centres ordered by coordinates.
+
+    ``distinct`` is the number of distinct points, if known, counted up to k
+    or more.
+    """
+    target = min(k, distinct_points(points, features, k) if distinct is None else distinct)
     if target == 0:
         return []
     if k == 1:
@@ -157,9 +163,10 @@ def kmeans_elbow(scaled: DataFrame, ks: Sequence[int] = tuple(range(1, 11)), see
                  key: str = "sku") -> DataFrame:
     """Within-cluster cost of a fit for each k, on one prepared copy of the points."""
     points = prepare_points(scaled, Z_FEATURES, key)
+    distinct = distinct_points(points, Z_FEATURES, max(ks))
     rows = []
     for k in ks:
-        centres = fit_centres(points, Z_FEATURES, k, seed)
+        centres = fit_centres(points, Z_FEATURES, k, seed, distinct=distinct)
         cost = 0.0
         if centres:
             cost = (assign_nearest(points, Z_FEATURES, centres)
@@ -318,11 +325,13 @@ def fit_grouped_centres(points: DataFrame, features: Sequence[str], group: str,
         for r in picks:
             centres[r[group]].append([float(r["_p"][f]) for f in features])
 
+    sizes = None
     for _ in range(max_steps):
         table = _centre_table(spark, centres, group, group_type)
         labelled = _assign_grouped(points, features, table, group, len(centres))
         stats = (labelled.groupBy(group, "cluster")
-                 .agg(*[F.avg(f).alias(f"m{j}") for j, f in enumerate(features)]).collect())
+                 .agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m{j}") for j, f in enumerate(features)])
+                 .collect())
         new: dict = {}
         for r in sorted(stats, key=lambda r: r["cluster"]):
             new.setdefault(r[group], []).append([float(r[f"m{j}"]) for j in range(len(features))])
@@ -341,10 +350,11 @@ def fit_grouped_centres(points: DataFrame, features: Sequence[str], group: str,
                 moved = float("inf")
                 break
             moved = max([moved] + [abs(a - b) for o, c in zip(old, cs) for a, b in zip(o, c)])
-        centres = new
-        if moved <= 1e-12:
-            break
-    return {g: ordered_centres(cs) for g, cs in centres.items()}
+        centres, before = new, sizes
+        sizes = {(r[group], r["cluster"]): r["n"] for r in stats}
+        if moved <= SETTLED and sizes == before:
+            return {g: ordered_centres(cs) for g, cs in centres.items()}
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
 
 
 def segment_groups(df: DataFrame, group: str, k: int = CLUSTERS, seed: int = SEED, key: str = "sku") -> DataFrame:

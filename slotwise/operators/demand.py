@@ -10,16 +10,16 @@ holding a third of them, is spread over every task instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from slotwise.functions.dates import utc_week
 from slotwise.functions.predicates import valid_in_scope, valid_line
 from slotwise.params import BREAKPACK, DEMAND_SCOPE, FULL_CASE, SUMMARY_SCOPE, PickScope
 
-# Relative standard deviation of the approximate distinct counts: about 1%,
-# so every group stays well inside a 5% error.
-APPROX_RSD = 0.01
+# Base-2 logarithm of a distinct-count sketch's buckets; errors stay near 1%.
+SKETCH_LG_K = 14
 
 PICK_TYPE_SUMMARY_SCHEMA = StructType([StructField("pick_type", StringType()),
                                        StructField("carton_count", LongType()),
@@ -86,32 +86,36 @@ def pick_type_trend(picks: DataFrame, business_unit: str = "CONTRACT") -> DataFr
     """Distinct cartons and lines per site, pick type and week of picking (weeks start on Monday)."""
     scope = PickScope(site=None, years=None, business_unit=business_unit, periods=None, hub=None,
                       pick_type=None)
-    week = F.to_date(F.date_trunc("week", F.col("picked_at"))).alias("week_start")
+    week = utc_week("picked_at").alias("week_start")
     return (valid_pick_lines(picks, scope)
             .groupBy("site_code", "pick_type", week)
             .agg(F.count_distinct("carton_id").alias("carton_count"), F.count(F.lit(1)).alias("line_count")))
 
 
+def approx_distinct(column: str, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
 def approx_sku_demand(picks: DataFrame, business_unit: str = "CONTRACT",
-                      pick_type: str = FULL_CASE, rsd: float = APPROX_RSD) -> DataFrame:
+                      pick_type: str = FULL_CASE, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct cartons per item over all sites, years and periods.
 
-    HyperLogLog++ sketches merge map-side, so no line-level shuffle happens;
-    repeated lines cannot inflate a sketch.
+    Sketches merge map-side, so no line-level shuffle happens, and stay as
+    small as the few cartons of a rare item; repeated lines cannot inflate one.
     """
     scope = PickScope(site=None, years=None, business_unit=business_unit, periods=None, hub=None,
                       pick_type=pick_type)
     return (valid_pick_lines(picks, scope)
             .groupBy("sku")
-            .agg(F.approx_count_distinct("carton_id", rsd).alias("carton_count")))
+            .agg(approx_distinct("carton_id", lg_k).alias("carton_count")))
 
 
-def approx_pick_type_summary(picks: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_pick_type_summary(picks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct cartons and items per site and pick type, whole history."""
     return (picks.where(valid_line())
             .groupBy("site_code", "pick_type")
-            .agg(F.approx_count_distinct("carton_id", rsd).alias("carton_count"),
-                 F.approx_count_distinct("sku", rsd).alias("sku_count")))
+            .agg(approx_distinct("carton_id", lg_k).alias("carton_count"),
+                 approx_distinct("sku", lg_k).alias("sku_count")))
 
 
 _VALID_SQL = """status_code <> '99' AND control_char NOT IN ('#', 'T')

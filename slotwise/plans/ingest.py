@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from slotwise.sources.files import CSV_OPTIONS
+from slotwise.sources.files import CSV_READ_OPTIONS
 from slotwise.sources.tables import CARTON_PICKS
 
 REQUIRED = ("carton_id", "sku", "fiscal_year", "fiscal_period", "picked_at")
@@ -33,7 +33,7 @@ class IngestCounts:
 
 def _read_landed(spark: SparkSession, source: str, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return spark.read.schema(RAW_SCHEMA).options(**CSV_OPTIONS).csv(source)
+        return spark.read.schema(RAW_SCHEMA).options(**CSV_READ_OPTIONS | {"multiLine": "false"}).csv(source)
     return spark.read.schema(CARTON_PICKS).format(fmt).load(source)
 
 
@@ -56,18 +56,19 @@ def classify_lines(raw: DataFrame) -> DataFrame:
 def ingest_pick_lines(spark: SparkSession, source: str, target: str, quarantine: str,
                       fmt: str = "parquet") -> tuple[DataFrame, IngestCounts]:
     """Ingest landed files; returns the written table and the reconciled counts."""
-    classified = classify_lines(_read_landed(spark, source, fmt))
+    landed = _read_landed(spark, source, fmt)  # lists the files once, so later arrivals do not count
+    classified = classify_lines(landed)
     good = classified.where(F.col("_reason").isNull()).select(
         *[F.col(f"_t_{f.name}").alias(f.name) for f in CARTON_PICKS.fields])
     bad = classified.where(F.col("_reason").isNotNull()).select(
         *[F.col(f.name).cast("string").alias(f.name) for f in CARTON_PICKS.fields],
         F.col("_reason").alias("reason"))
 
-    good.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    good.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
     bad.write.mode("overwrite").parquet(quarantine)
 
     written = spark.read.schema(CARTON_PICKS).parquet(target).select(*CARTON_PICKS.fieldNames())
-    counts = IngestCounts(read=_read_landed(spark, source, fmt).count(), written=written.count(),
+    counts = IngestCounts(read=landed.count(), written=written.count(),
                           quarantined=spark.read.parquet(quarantine).count())
     if counts.read != counts.written + counts.quarantined:
         raise RuntimeError(f"ingest does not reconcile: {counts}")

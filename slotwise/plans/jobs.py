@@ -109,7 +109,7 @@ def item_master_by_site(spark: SparkSession, base: str, output: str | None = Non
     """Write every site's item master partitioned by site number; return the table."""
     target = output or run_folder(spark, "item_master_by_site")
     frame = item_master_by_site_frame(spark, base)
-    frame.write.mode("overwrite").partitionBy("site_number").parquet(target)
+    frame.hint("rebalance", "site_number").write.mode("overwrite").partitionBy("site_number").parquet(target)
     written = spark.read.schema(frame.schema).parquet(target)
     return written.select("site_number", *master.MASTER_COLUMNS)
 

@@ -16,10 +16,12 @@ leaves the table unchanged; a crash between steps is repaired by the rerun.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from slotwise.functions.dates import utc_day
 from slotwise.functions.predicates import valid_in_scope
 from slotwise.params import FULL_CASE, PickScope
 
@@ -38,15 +40,12 @@ UPSERT_SCOPE = PickScope(site=None, years=None, business_unit="CONTRACT", period
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:  # the store does not exist before the first batch
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # the store does not exist before the first batch
+            raise
         return spark.createDataFrame([], schema)
 
 
-def utc_day(column: str):
-    """Calendar day (UTC) of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(column)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def scoped_pairs(lines: DataFrame, scope: PickScope = UPSERT_SCOPE) -> DataFrame:
     """Distinct (site, item, carton, year, period) of the scoped valid lines, with their load day."""
     return (lines.where(valid_in_scope(scope))
@@ -63,18 +62,18 @@ def merge_demand_batch(incoming: DataFrame, touched: list[tuple[str, str]], tabl
     if not touched:
         return
     spark = incoming.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     in_touched = F.lit(False)
     for year, period in touched:
         in_touched = in_touched | ((F.col("fiscal_year") == year) & (F.col("fiscal_period") == period))
     batch = incoming.select(*PAIR_SCHEMA.fieldNames()).distinct()
     known = _stored(spark, pairs, PAIR_SCHEMA).where(in_touched)
     fresh = batch.join(known, list(PAIR_SCHEMA.fieldNames()), "left_anti")
-    fresh.write.mode("append").partitionBy(*PARTITIONS).parquet(pairs)
+    fresh.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(pairs)
     recount = (spark.read.schema(PAIR_SCHEMA).parquet(pairs).where(in_touched)
                .groupBy(*KEY).agg(F.count(F.lit(1)).alias("carton_count"))
                .select(*DEMAND_SCHEMA.fieldNames()))
-    recount.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(table)
+    recount.hint("rebalance", *PARTITIONS).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table)
 
 
 def replay_by_day(lines: DataFrame, table: str, changes: str, scope: PickScope = UPSERT_SCOPE) -> DataFrame:
@@ -98,12 +97,12 @@ def replay_by_day(lines: DataFrame, table: str, changes: str, scope: PickScope =
     log = (touched.join(first_seen, [*KEY, "load_day"], "left")
            .withColumn("carton_count", F.sum(F.coalesce("_new", F.lit(0))).over(per_key).cast("long"))
            .select(*KEY, "load_day", "carton_count"))
-    log.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(changes)
+    log.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(changes)
     stored = lines.sparkSession.read.parquet(changes)
     current = (stored.groupBy(*KEY)
                .agg(F.max_by("carton_count", "load_day").alias("carton_count"))
                .select(*DEMAND_SCHEMA.fieldNames()))
-    current.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(table)
+    current.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(table)
     return read_demand_table(lines.sparkSession, table)
 
 

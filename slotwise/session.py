@@ -16,16 +16,16 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.slotwise.outputDir"
 
 
-def build_session(master: str = "local[*]", app: str = "slotwise", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "slotwise", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC session time and RocksDB streaming state.
 
     Streaming state (the distinct cartons behind live demand) lives in
     RocksDB on executor disk with changelog checkpoints, not in the JVM heap.
+    Without ``shuffle_partitions`` a cluster keeps its own setting.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,9 +33,14 @@ def build_session(master: str = "local[*]", app: str = "slotwise", shuffle_parti
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

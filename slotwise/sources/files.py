@@ -35,6 +35,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+#: Reading tells a quoted empty field (empty text) from a bare one (NULL) by a mark that no field holds.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}
+
 
 def write_csv(df: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write ``df`` as headed text files, replacing whatever ``path`` held."""
@@ -47,7 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
     """Read headed text files with a declared schema, mapping file headers back to ``schema`` names."""
     headers = dict(headers or {})
     file_schema = StructType([StructField(headers.get(f.name, f.name), f.dataType, True) for f in schema.fields])
-    df = (spark.read.schema(file_schema).options(**CSV_OPTIONS)
+    df = (spark.read.schema(file_schema).options(**CSV_READ_OPTIONS)
           .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
     return df.withColumnsRenamed({v: k for k, v in headers.items()}) if headers else df
 

@@ -3,8 +3,10 @@
 Valid lines of the scope are reduced to distinct (item, carton) pairs by a
 stateful ``dropDuplicates`` with no watermark, so a late line still counts
 and a carton seen again in a later batch does not.  A streaming count per
-item follows; each micro-batch writes the updated counts into the result
-table through ``foreachBatch``.  State and progress live in the checkpoint,
+item follows; each micro-batch appends the counts it changed to the result
+through ``foreachBatch``.  Counts only grow, so an item's largest one is
+current: readers find a complete table at any time, and a batch that runs
+again changes nothing.  State and progress live in the checkpoint,
 so the job may stop and restart.
 """
 
@@ -22,7 +24,7 @@ RESULT_SCHEMA = StructType([StructField("sku", LongType()), StructField("carton_
 
 
 def demand_stream(lines: DataFrame, scope: PickScope = DEMAND_SCOPE) -> DataFrame:
-    """Streaming distinct cartons per item for the scope (complete output)."""
+    """Streaming distinct cartons per item for the scope (changed items per batch)."""
     return (lines.where(valid_in_scope(scope))
             .select("sku", "carton_id")
             .dropDuplicates(["sku", "carton_id"])
@@ -30,13 +32,13 @@ def demand_stream(lines: DataFrame, scope: PickScope = DEMAND_SCOPE) -> DataFram
 
 
 def run_demand_stream(spark: SparkSession, landing: str, result: str, checkpoint: str,
-                      scope: PickScope = DEMAND_SCOPE, files_per_batch: int = 4) -> None:
-    """Process every landed file, replacing the result table with the current counts each batch."""
+                      scope: PickScope = DEMAND_SCOPE, files_per_batch: int | None = None) -> None:
+    """Process every landed file, adding the counts that each batch changes to the result."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("sku", "carton_count").write.mode("overwrite").parquet(result)
+        batch.select("sku", "carton_count").write.mode("append").parquet(result)
 
     query = (demand_stream(pick_line_stream(spark, landing, files_per_batch), scope)
-             .writeStream.outputMode("complete")
+             .writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
@@ -45,4 +47,6 @@ def run_demand_stream(spark: SparkSession, landing: str, result: str, checkpoint
 
 
 def read_demand(spark: SparkSession, result: str) -> DataFrame:
-    return spark.read.schema(RESULT_SCHEMA).parquet(result)
+    """Current count of every item."""
+    return (spark.read.schema(RESULT_SCHEMA).parquet(result)
+            .groupBy("sku").agg(F.max("carton_count").alias("carton_count")))

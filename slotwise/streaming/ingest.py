@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.sources.tables import CARTON_PICKS
 
 
-def pick_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 4, fmt: str = "parquet") -> DataFrame:
-    return (spark.readStream.schema(CARTON_PICKS).format(fmt)
-            .option("maxFilesPerTrigger", str(files_per_batch)).load(landing))
+def pick_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream of landed lines; each batch takes all files that wait, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(CARTON_PICKS).format(fmt)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return reader.load(landing)
 
 
 def ingest_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                  files_per_batch: int = 4, fmt: str = "parquet") -> int:
-    """Process every file landed so far, then stop; returns the batches run.
+                  files_per_batch: int | None = None, fmt: str = "parquet") -> None:
+    """Process every file landed so far, then stop.
 
     Run it again after more files land (or after a crash) with the same
     ``checkpoint`` to continue where it stopped.
@@ -33,7 +36,6 @@ def ingest_stream(spark: SparkSession, landing: str, target: str, checkpoint: st
              .trigger(availableNow=True)
              .start(target))
     query.awaitTermination()
-    return len(query.recentProgress)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
