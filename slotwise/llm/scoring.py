@@ -26,7 +26,7 @@ NOISE = 64
 BATCH = 1024
 RATE = 0.1
 #: Words whose counts every executor holds; counts of rarer ones are joined.
-HELD_WORDS = 1 << 20
+HELD_WORDS = 1 << 19
 END = 0  # key of the token that ends each text
 TRAINED = [f"v{k}" for k in range(3 * WIDTH + 1)]
 
@@ -78,12 +78,14 @@ class Counts:
             if held > HELD_WORDS:
                 break
             least = row["level"]
-        table = counted.filter(F.lit(False) if least is None else level >= least).toPandas().sort_values("word")
-        rank = np.empty(len(table), np.int64)
+        table = counted.filter(F.lit(False) if least is None else level >= least).select("word", "count").toArrow()
+        word, count = (table[c].to_numpy() for c in ("word", "count"))
+        order = np.argsort(word)
+        word, count = word[order], count[order]
+        rank = np.empty(len(word), np.int64)
         # The end of a text always has a class of its own, the first.
-        falling = np.lexsort((table["word"], -table["count"], table["word"] != END))
-        rank[falling] = np.arange(len(table)) + 1
-        return cls(table["word"].to_numpy(), table["count"].to_numpy(), np.where(rank < CLASSES, rank, 0),
+        rank[np.lexsort((word, -count, word != END))] = np.arange(len(word)) + 1
+        return cls(word, count, np.where(rank < CLASSES, rank, 0),
                    sum(r["tokens"] for r in sizes), sum(r["n"] for r in sizes))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
