@@ -64,17 +64,21 @@ def average_rank(master: DataFrame) -> DataFrame:
     return average_ranks(curve, "carton_count").select("sku", "carton_count", "avg_rank")
 
 
+def head_rows(master: DataFrame, threshold: float = PARETO_THRESHOLD, weeks: int = HORIZON_WEEKS,
+              groups: Sequence[str] = ()) -> DataFrame:
+    """Master rows making up ``threshold`` of all cartons, with shares, space and ``site_cartons``, the total."""
+    curve = cumulative_curve(master, groups).withColumnRenamed("_total_cum_cartons", "site_cartons")
+    total = F.col("site_cartons")
+    head = curve.where(F.col("cum_cartons").cast("double") <= F.lit(float(threshold)) * total.cast("double"))
+    head = head.withColumn("usage_pct", safe_share(F.col("carton_count"), total))
+    return head.withColumns(space_requirement_columns(weeks, "forecast_2wk"))
+
+
 def pareto_head(master: DataFrame, threshold: float = PARETO_THRESHOLD, weeks: int = HORIZON_WEEKS,
                 groups: Sequence[str] = ()) -> DataFrame:
     """The rows making up ``threshold`` of all cartons, with shares, ranks and space."""
-    base_columns = list(master.columns)
-    curve = cumulative_curve(master, groups)
-    total = F.col("_total_cum_cartons")
-    head = curve.where(F.col("cum_cartons").cast("double") <= F.lit(float(threshold)) * total.cast("double"))
-    head = head.withColumn("usage_pct", safe_share(F.col("carton_count"), total))
-    head = head.withColumns(space_requirement_columns(weeks, "forecast_2wk"))
-    head = average_ranks(head, "carton_count", groups=groups)
-    return head.select(*base_columns, *HEAD_COLUMNS)
+    head = average_ranks(head_rows(master, threshold, weeks, groups), "carton_count", groups=groups)
+    return head.select(*master.columns, *HEAD_COLUMNS)
 
 
 def pareto_threshold_sweep(master: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:

@@ -1,8 +1,9 @@
 """Runnable jobs: each reads the source tables under a folder and returns a DataFrame.
 
 Every job takes ``(spark, base)`` where ``base`` holds the four parquet
-tables, applies the study's default parameters and returns a lazy
-DataFrame (jobs that must write a table do so and return what they wrote).
+tables, applies the study's default parameters and returns a
+DataFrame.  Jobs that write a table return what they wrote; running totals and
+cluster fits run some Spark jobs when called.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from slotwise.plans import ingest, upsert
 from slotwise.sources.tables import Tables, table_path
 from slotwise.session import run_folder
 
-SEGMENT_COLUMNS = ("sku", "carton_count", "total_space", "forecast_2wk", "total_space_z", "forecast_2wk_z",
-                   "cluster", "merge_status")
+SEGMENT_INPUT = ("sku", "carton_count", "total_space", "forecast_2wk")
+SEGMENT_COLUMNS = (*SEGMENT_INPUT, "total_space_z", "forecast_2wk_z", "cluster", "merge_status")
 
 
 # ---- demand -----------------------------------------------------------------
@@ -199,17 +200,17 @@ def pca_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_head(spark: SparkSession, base: str) -> DataFrame:
-    return clustering.segment(_head(spark, base)).select(*SEGMENT_COLUMNS)
+    return clustering.segment(_head(spark, base).select(*SEGMENT_INPUT)).select(*SEGMENT_COLUMNS)
 
 
 def segment_head_with_key(spark: SparkSession, base: str) -> DataFrame:
-    return (clustering.segment(_head(spark, base), include_key=True)
+    return (clustering.segment(_head(spark, base).select(*SEGMENT_INPUT), include_key=True)
             .select("sku", "total_space_z", "forecast_2wk_z", "cluster", "merge_status"))
 
 
 def segment_all_frame(spark: SparkSession, base: str) -> DataFrame:
     items = features.with_space(build_item_master(spark, base))
-    return clustering.segment(items).select(*SEGMENT_COLUMNS)
+    return clustering.segment(items.select(*SEGMENT_INPUT)).select(*SEGMENT_COLUMNS)
 
 
 def cluster_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -220,8 +221,6 @@ def cluster_profile_all(spark: SparkSession, base: str) -> DataFrame:
     return clustering.cluster_profile(segment_all_frame(spark, base))
 
 
-
-
 # ---- assortment and data quality ------------------------------------------------
 
 def site_assortment_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -346,6 +345,5 @@ def ingest_carton_picks(spark: SparkSession, base: str, output: str | None = Non
 
 
 def sku_demand_by_period_upsert(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Replay the pick archive as daily merges into the keyed demand table."""
-    root = output or run_folder(spark, "sku_demand_by_period")
-    return upsert.replay_by_day(Tables(spark, base).carton_picks, f"{root}/table", f"{root}/changes")
+    """Merge the pick archive, batch by batch as it was loaded, into the keyed demand table."""
+    return upsert.merge_archive(Tables(spark, base).carton_picks, output or run_folder(spark, "sku_demand_by_period"))

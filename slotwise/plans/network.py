@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators import clustering, features, pareto, quality
-from slotwise.plans.jobs import item_master_by_site_frame
+from slotwise.plans.jobs import SEGMENT_INPUT, item_master_by_site_frame
 from slotwise.sources.tables import Tables
 
 
 def segment_by_site(spark: SparkSession, base: str) -> DataFrame:
     """Six demand/space segments per site, each site scaled and fitted on its own items."""
-    items = features.with_space(item_master_by_site_frame(spark, base)).checkpoint(eager=True)
+    items = features.with_space(item_master_by_site_frame(spark, base)).select(
+        "site_number", *SEGMENT_INPUT).checkpoint(eager=True)
     labelled = clustering.segment_groups(items, "site_number")
     return labelled.select("site_number", "sku", "carton_count", "total_space", "forecast_2wk",
                            "total_space_z", "forecast_2wk_z", "cluster")

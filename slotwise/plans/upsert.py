@@ -2,24 +2,24 @@
 
 The table holds distinct cartons per (site, year, period, item).  Exact
 distinct counts cannot be merged from counts alone, so a companion store
-keeps each distinct (site, year, period, item, carton) seen so far.  A batch:
+keeps each distinct (site, year, period, item, carton) seen so far.  Both keep
+one folder per batch.  A batch:
 
-1. reduces its lines to distinct keys with cartons,
-2. appends the pairs not yet stored (an anti-join against the stored pairs
-   of the touched partitions only),
-3. recounts the touched (year, period) partitions from the pair store and
-   replaces just those partitions of the demand table (dynamic overwrite).
+1. stores the pairs that no earlier batch holds,
+2. adds their number to the last count of each key they touch, and stores the
+   new counts of those keys; an untouched key keeps its row.
 
-Rerunning a batch appends nothing and rewrites identical partitions, so it
-leaves the table unchanged; a crash between steps is repaired by the rerun.
+A key's current count is that of its latest batch.  Only stored periods that
+the batch touches are read.  Rerunning a batch writes its own two folders
+again with the same rows, so it changes nothing and repairs a crash.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from slotwise.functions.dates import utc_day
 from slotwise.functions.predicates import valid_in_scope
@@ -27,12 +27,15 @@ from slotwise.params import FULL_CASE, PickScope
 
 KEY = ("site_code", "fiscal_year", "fiscal_period", "sku")
 PARTITIONS = ("fiscal_year", "fiscal_period")
+PAIR = (*KEY, "carton_id")
+_PLACE = [StructField("batch", IntegerType()), StructField("fiscal_year", StringType()),
+          StructField("fiscal_period", StringType())]
 PAIR_SCHEMA = StructType([StructField("site_code", StringType()), StructField("sku", LongType()),
-                          StructField("carton_id", LongType()), StructField("fiscal_year", StringType()),
-                          StructField("fiscal_period", StringType())])
+                          StructField("carton_id", LongType()), *_PLACE])
 DEMAND_SCHEMA = StructType([StructField("site_code", StringType()), StructField("sku", LongType()),
-                            StructField("carton_count", LongType()), StructField("fiscal_year", StringType()),
-                            StructField("fiscal_period", StringType())])
+                            StructField("carton_count", LongType()), *_PLACE])
+# Load days merged at once when an archive is replayed.
+BATCH_DAYS = 28
 UPSERT_SCOPE = PickScope(site=None, years=None, business_unit="CONTRACT", periods=None, hub=None,
                          pick_type=FULL_CASE)
 
@@ -46,69 +49,63 @@ def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def scoped_pairs(lines: DataFrame, scope: PickScope = UPSERT_SCOPE) -> DataFrame:
-    """Distinct (site, item, carton, year, period) of the scoped valid lines, with their load day."""
-    return (lines.where(valid_in_scope(scope))
-            .select("site_code", "sku", "carton_id", "fiscal_year", "fiscal_period",
-                    utc_day("loaded_at").alias("load_day"))
-            .distinct())
+def scoped_pairs(lines: DataFrame, scope: PickScope = UPSERT_SCOPE, batch_days: int = BATCH_DAYS) -> DataFrame:
+    """Distinct (site, year, period, item, carton) of the scoped valid lines, with the batch that loads them."""
+    batch = F.floor(F.unix_date(utc_day("loaded_at")) / F.lit(batch_days)).cast("int")
+    return lines.where(valid_in_scope(scope)).select(*PAIR, batch.alias("batch")).distinct()
 
 
-def merge_demand_batch(incoming: DataFrame, touched: list[tuple[str, str]], table: str, pairs: str) -> None:
-    """Merge one batch of distinct pairs into the pair store and the keyed demand table.
+def current_counts(stored: DataFrame) -> DataFrame:
+    """Each key with the count that its latest batch gave it."""
+    return stored.groupBy(*KEY).agg(F.max_by("carton_count", "batch").alias("carton_count"))
 
-    ``touched`` lists the (year, period) partitions the batch holds.
+
+def merge_demand_batch(incoming: DataFrame, batch: int, touched: list[tuple[str, str]], table: str,
+                       pairs: str) -> None:
+    """Merge the distinct pairs of one batch into the pair store and the keyed demand table.
+
+    Batches are numbered in the order of loading.  ``touched`` lists the
+    (year, period) partitions that this one holds.
     """
-    if not touched:
-        return
     spark = incoming.sparkSession
     in_touched = F.lit(False)
     for year, period in touched:
         in_touched = in_touched | ((F.col("fiscal_year") == year) & (F.col("fiscal_period") == period))
-    batch = incoming.select(*PAIR_SCHEMA.fieldNames()).distinct()
-    known = _stored(spark, pairs, PAIR_SCHEMA).where(in_touched)
-    fresh = batch.join(known, list(PAIR_SCHEMA.fieldNames()), "left_anti")
-    fresh.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(pairs)
-    recount = (spark.read.schema(PAIR_SCHEMA).parquet(pairs).where(in_touched)
-               .groupBy(*KEY).agg(F.count(F.lit(1)).alias("carton_count"))
-               .select(*DEMAND_SCHEMA.fieldNames()))
-    recount.hint("rebalance", *PARTITIONS).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(table)
-
-
-def replay_by_day(lines: DataFrame, table: str, changes: str, scope: PickScope = UPSERT_SCOPE) -> DataFrame:
-    """Replay an archive as daily merges, all days in one distributed pass.
-
-    Merging the batch of day d sets each key it touches to the distinct
-    cartons loaded on or before d.  A carton is new to a key on the first
-    day it appears, so that count is a running sum, per key, of cartons
-    first seen on each day.  The change log holds one row per (key, day
-    that touched it): the value the daily merge of that day writes.  The
-    current table is each key's latest change.  This equals applying
-    ``merge_demand_batch`` day after day, without ~a thousand sequential
-    jobs; the running sum is partitioned by key and orders at most one row
-    per day, so no hot item is gathered beyond its touched days.
+    earlier = (F.col("batch") < batch) & in_touched
+
+    def store(rows: DataFrame, path: str) -> None:
+        rows.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(
+            f"{path}/batch={batch}")
+
+    known = _stored(spark, pairs, PAIR_SCHEMA).where(earlier)
+    store(incoming.select(*PAIR).join(known, list(PAIR), "left_anti"), pairs)
+    added = (_stored(spark, pairs, PAIR_SCHEMA).where((F.col("batch") == batch) & in_touched)
+             .groupBy(*KEY).agg(F.count(F.lit(1)).alias("added")))
+    before = current_counts(_stored(spark, table, DEMAND_SCHEMA).where(earlier))
+    store(added.join(before, list(KEY), "left").select(
+        *KEY, (F.coalesce("carton_count", F.lit(0)) + F.col("added")).alias("carton_count")), table)
+
+
+def merge_archive(lines: DataFrame, folder: str, scope: PickScope = UPSERT_SCOPE,
+                  batch_days: int = BATCH_DAYS) -> DataFrame:
+    """Merge an archive batch by batch, in the order of loading, into a table under ``folder``; the table.
+
+    The archive is read once and laid out by batch, so each merge reads its own lines only.
     """
-    pairs = scoped_pairs(lines, scope)
-    first_seen = (pairs.groupBy(*KEY, "carton_id").agg(F.min("load_day").alias("load_day"))
-                  .groupBy(*KEY, "load_day").agg(F.count(F.lit(1)).alias("_new")))
-    touched = pairs.select(*KEY, "load_day").distinct()
-    per_key = Window.partitionBy(*KEY).orderBy("load_day").rowsBetween(Window.unboundedPreceding, 0)
-    log = (touched.join(first_seen, [*KEY, "load_day"], "left")
-           .withColumn("carton_count", F.sum(F.coalesce("_new", F.lit(0))).over(per_key).cast("long"))
-           .select(*KEY, "load_day", "carton_count"))
-    log.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(changes)
-    stored = lines.sparkSession.read.parquet(changes)
-    current = (stored.groupBy(*KEY)
-               .agg(F.max_by("carton_count", "load_day").alias("carton_count"))
-               .select(*DEMAND_SCHEMA.fieldNames()))
-    current.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(table)
-    return read_demand_table(lines.sparkSession, table)
+    spark, landed = lines.sparkSession, f"{folder}/landed"
+    scoped_pairs(lines, scope, batch_days).hint("rebalance", "batch").write.partitionBy("batch").parquet(landed)
+    batches = spark.read.schema(PAIR_SCHEMA).parquet(landed)
+    periods: dict[int, list[tuple[str, str]]] = {}
+    for row in batches.select("batch", *PARTITIONS).distinct().collect():
+        periods.setdefault(row["batch"], []).append((row["fiscal_year"], row["fiscal_period"]))
+    for batch in sorted(periods):
+        merge_demand_batch(batches.where(F.col("batch") == batch), batch, sorted(periods[batch]),
+                           f"{folder}/table", f"{folder}/pairs")
+    return read_demand_table(spark, f"{folder}/table")
 
 
 def read_demand_table(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.read.schema(DEMAND_SCHEMA).parquet(table)
-            .select("site_code", "fiscal_year", "fiscal_period", "sku", "carton_count"))
+    return current_counts(_stored(spark, table, DEMAND_SCHEMA))
 
 
 SKU_DEMAND_BY_PERIOD_SQL = """

@@ -1,4 +1,4 @@
-"""Declared schemas of the four sources and their parquet readers.
+"""Declared schemas of the five sources and their parquet readers.
 
 Every reader passes its schema explicitly, so no file is opened to infer one
 and column selection and filters reach the parquet scan (``ReadSchema`` and
@@ -48,14 +48,20 @@ REPLENISHMENT_FORECASTS = _schema(
     ("order_cycle_weeks", IntegerType()),
 )
 
+SLOT_LOCATIONS = _schema(
+    ("slot_id", LongType()), ("site_number", StringType()), ("zone", StringType()), ("slot_type", StringType()),
+    ("usable_cube", DoubleType()), ("face_width", DoubleType()), ("face_height", DoubleType()),
+)
+
 SCHEMAS = {
     "carton_picks": CARTON_PICKS,
     "site_assortment": SITE_ASSORTMENT,
     "item_attributes": ITEM_ATTRIBUTES,
     "replenishment_forecasts": REPLENISHMENT_FORECASTS,
+    "slot_locations": SLOT_LOCATIONS,
 }
 
-__all__ = ["BooleanType", "CARTON_PICKS", "SITE_ASSORTMENT", "ITEM_ATTRIBUTES", "REPLENISHMENT_FORECASTS",
+__all__ = ["BooleanType", "CARTON_PICKS", "SITE_ASSORTMENT", "ITEM_ATTRIBUTES", "REPLENISHMENT_FORECASTS", "SLOT_LOCATIONS",
            "SCHEMAS", "ATTRIBUTE_COLUMNS", "table_path", "read_table", "Tables"]
 
 
@@ -77,7 +83,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The four sources under one folder, read lazily."""
+    """The five sources under one folder, read lazily."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -98,3 +104,7 @@ class Tables:
     @property
     def replenishment_forecasts(self) -> DataFrame:
         return read_table(self.spark, self.base, "replenishment_forecasts")
+
+    @property
+    def slot_locations(self) -> DataFrame:
+        return read_table(self.spark, self.base, "slot_locations")

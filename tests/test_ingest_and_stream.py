@@ -79,20 +79,22 @@ def test_stream_demand_counts_late_cartons_once(spark, scratch):
     assert got == {5: 3, 6: 1}
 
 
-def test_merge_batches_are_idempotent_and_equal_a_replay(spark, data_dir, scratch):
-    picks = read_table(spark, f"{data_dir}/sf0.001", "carton_picks")
-    staged = upsert.scoped_pairs(picks).checkpoint()
-    days = [r[0] for r in staged.select("load_day").distinct().orderBy("load_day").collect()]
-    table, pairs = f"{scratch}/table", f"{scratch}/pairs"
-    chosen = days[:6] + days[-3:]
-    for i, day in enumerate(chosen):
-        batch = staged.where(F.col("load_day") == day)
-        touched = sorted({(r[0], r[1]) for r in batch.select("fiscal_year", "fiscal_period").collect()})
-        upsert.merge_demand_batch(batch, touched, table, pairs)
-        if i == 2:
-            before = normalise(upsert.read_demand_table(spark, table).collect())
-            upsert.merge_demand_batch(batch, touched, table, pairs)  # rerun the same batch
-            assert normalise(upsert.read_demand_table(spark, table).collect()) == before
-    subset = picks.where(upsert.utc_day("loaded_at").isin(*chosen))
-    replayed = upsert.replay_by_day(subset, f"{scratch}/t2", f"{scratch}/log")
-    assert normalise(upsert.read_demand_table(spark, table).collect()) == normalise(replayed.collect())
+def test_merge_batches_are_idempotent_and_touch_only_their_keys(spark, scratch):
+    def pairs(*rows):
+        return spark.createDataFrame([("00864", "2023", p, sku, carton) for p, sku, carton in rows],
+                                     "site_code string, fiscal_year string, fiscal_period string, sku long, carton_id long")
+
+    def merge(rows, batch):
+        upsert.merge_demand_batch(pairs(*rows), batch, sorted({("2023", r[0]) for r in rows}), f"{scratch}/t", f"{scratch}/p")
+        return {(r["fiscal_period"], r["sku"]): r["carton_count"]
+                for r in upsert.read_demand_table(spark, f"{scratch}/t").collect()}
+
+    first, late = [("1_CTS", 5, 1), ("1_CTS", 6, 1), ("2_CTS", 5, 2)], [("1_CTS", 5, 1), ("1_CTS", 5, 3), ("3_CTS", 5, 4)]
+    merge(first, 1)
+    want = {("1_CTS", 5): 2, ("1_CTS", 6): 1, ("2_CTS", 5): 1, ("3_CTS", 5): 1}
+    assert merge(late, 2) == want
+    touched = spark.read.parquet(f"{scratch}/t/batch=2").select("fiscal_period", "sku").collect()
+    assert sorted(map(tuple, touched)) == [("1_CTS", 5), ("3_CTS", 5)]
+    assert merge(late, 2) == want and merge(first, 1) == want
+    assert merge([("1_CTS", 5, 3)], 3) == want  # nothing new
+

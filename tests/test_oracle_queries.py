@@ -3,8 +3,8 @@
 import pytest
 
 from helpers import assert_matches_sql
-from slotwise.operators import assortment, demand, features, master, pareto, quality, reports
-from slotwise.plans import jobs, upsert
+from slotwise.operators import affinity, assortment, demand, features, master, pareto, planning, quality, reports
+from slotwise.plans import jobs, planning as planning_jobs, upsert
 
 CASES = [
     ("pick_type_summary", jobs.pick_type_summary, demand.PICK_TYPE_SUMMARY_SQL),
@@ -53,6 +53,9 @@ CASES = [
     ("label_merge", jobs.label_merge, reports.LABEL_MERGE_SQL),
     ("top_demand_items", jobs.top_demand_items, reports.TOP_DEMAND_ITEMS_SQL),
     ("sku_demand_by_period_upsert", jobs.sku_demand_by_period_upsert, upsert.SKU_DEMAND_BY_PERIOD_SQL),
+    ("reorder_plan", planning_jobs.reorder_plan, planning.REORDER_PLAN_SQL),
+    ("forecast_accuracy", planning_jobs.forecast_accuracy, planning.FORECAST_ACCURACY_SQL),
+    ("item_affinity", planning_jobs.item_affinity, affinity.ITEM_AFFINITY_SQL),
 ]
 
 
