@@ -94,7 +94,9 @@ def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]
         "blob", F.filter("findings", lambda s: F.exists(
             "rules", lambda key: key.isin([r.key for r in rules]) & key.startswith(F.concat(s["kind"], F.lit("@")))
         )).alias("findings"))
-    per_blob = found.groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
+    # The second key makes the join deal both sides anew, so that adaptive execution can split a content of many versions.
+    per_blob = found.groupBy("blob", F.crc32("blob").alias("checksum")).agg(
+        F.flatten(F.collect_list("findings")).alias("findings")).drop("checksum")
     return addressed(versions).join(per_blob, "blob", "left").withColumn(
         "findings", F.coalesce("findings", F.array().cast(spans.SPAN_TYPE))).drop("blob")
 
