@@ -177,3 +177,16 @@ FROM replenishment_forecasts
 WHERE site_number = '864' AND run_date IN (DATE '2023-03-07', DATE '2023-05-02')
 GROUP BY sku
 """
+
+SITE_CODE_ALIGNMENT_SQL = """
+WITH p AS (SELECT COALESCE(NULLIF(ltrim(site_code, '0'), ''), '0') AS site_number, COUNT(*) AS n
+           FROM carton_picks WHERE site_code IS NOT NULL GROUP BY 1),
+s AS (SELECT site_number FROM p UNION SELECT site_number FROM site_assortment
+      UNION SELECT site_number FROM item_attributes UNION SELECT site_number FROM replenishment_forecasts)
+SELECT s.site_number, CAST(COALESCE(n, 0) AS BIGINT) AS pick_lines,
+       EXISTS (SELECT 1 FROM site_assortment x WHERE x.site_number = s.site_number) AS in_assortment,
+       EXISTS (SELECT 1 FROM item_attributes x WHERE x.site_number = s.site_number) AS in_attributes,
+       EXISTS (SELECT 1 FROM replenishment_forecasts x WHERE x.site_number = s.site_number) AS in_forecasts
+FROM s LEFT JOIN p ON p.site_number = s.site_number
+WHERE s.site_number IS NOT NULL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.operators import clustering, features, pareto, quality
+from slotwise.operators.master import ITEM_MASTER_BY_SITE_SQL
 from slotwise.plans.jobs import SEGMENT_INPUT, item_master_by_site_frame
 from slotwise.sources.tables import Tables
 
@@ -39,3 +40,15 @@ def space_by_site(spark: SparkSession, base: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct non-NULL values of every pick-line column, exact for small columns."""
     return quality.approx_distinct_profile(Tables(spark, base).carton_picks)
+
+
+SPACE_BY_SITE_SQL = f"""
+WITH m AS (SELECT site_number, unit_volume * (forecast_4wk * 2 / 4) AS space FROM ({ITEM_MASTER_BY_SITE_SQL}) x),
+h AS (SELECT site_number, COUNT(*) AS n, COALESCE(SUM(total_space), 0) AS space
+      FROM ({pareto.PARETO_HEAD_BY_SITE_SQL}) x GROUP BY site_number)
+SELECT m.site_number, COUNT(*) AS master_rows, COALESCE(MAX(h.n), 0) AS head_rows,
+       COALESCE(SUM(m.space), 0) AS master_space, COALESCE(MAX(h.space), 0) AS head_space,
+       COUNT(*) - COUNT(m.space) AS rows_without_space
+FROM m LEFT JOIN h ON h.site_number = m.site_number
+GROUP BY m.site_number
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from slotwise.operators import clustering, features, master, pareto, reports
 from slotwise.params import DEFAULT_MASTER, MasterScope
-from slotwise.plans.jobs import SEGMENT_COLUMNS, build_item_master, segment_all_frame
+from slotwise.plans.jobs import SEGMENT_COLUMNS, SEGMENT_INPUT, build_item_master, segment_all_frame
 from slotwise.sources import files
 from slotwise.sources.tables import Tables
 from slotwise.session import output_root
@@ -48,7 +48,7 @@ def slotting_strategy_run(spark: SparkSession, base: str, output: str | None = N
     head.write.mode("overwrite").parquet(f"{root}/pareto_head")
     stored_head = spark.read.parquet(f"{root}/pareto_head")
 
-    labelled = clustering.segment(stored_head).select(*SEGMENT_COLUMNS)
+    labelled = clustering.segment(stored_head.select(*SEGMENT_INPUT)).select(*SEGMENT_COLUMNS)
     files.write_csv(labelled, f"{root}/labelled_head")
     stored_labels = files.read_csv(spark, f"{root}/labelled_head", labelled.schema)
 
@@ -123,5 +123,15 @@ def item_master_upsert(spark: SparkSession, base: str, output: str | None = None
     return spark.read.parquet(current).select(*master.MASTER_COLUMNS)
 
 
+ITEM_MASTER_UPSERT_SQL = f"""
+WITH b AS (SELECT DISTINCT sku, carton_count, {", ".join(master.ATTRIBUTE_COLUMNS)} FROM ({master.ITEM_MASTER_SQL}) x),
+r AS (SELECT *, MAX(run_date) OVER (PARTITION BY sku) AS latest FROM replenishment_forecasts
+      WHERE site_number = '864' AND run_date BETWEEN DATE '2023-05-02' AND DATE '2024-11-12'),
+f AS (SELECT DISTINCT sku AS forecast_sku, site_number AS forecast_site, forecast_4wk, vendor_name, vendor_id,
+             lead_time_quoted, lead_time_forecast, order_cycle_weeks
+      FROM r WHERE run_date = latest)
+SELECT b.*, f.* FROM b LEFT JOIN f ON f.forecast_sku = b.sku
+"""
+
 __all__ = ["slotting_strategy_run", "segment_all", "export_labelled_items", "item_master_upsert",
            "merge_snapshot", "features"]
