@@ -5,7 +5,8 @@ own.  They also seed a search for identifiers of unknown form: the words
 before a seed are a lexical pattern.  Patterns and the identifier-like
 instances they stand before make a graph, on which trust spreads in turns: a
 pattern is worth the share of trusted instances it has, and an instance is
-trusted as far as its best patterns are worth.  Instances of the patterns that
+trusted as far as its best patterns are worth.  Trusted instances lead to
+further patterns, wherever else they stand.  Instances of the patterns that
 end up with high worth are reported.
 """
 
@@ -28,7 +29,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 INSTANCE = (r"(?<![A-Za-z0-9_-])(?=(?:[A-Za-z_-]*+[0-9]){4})[A-Za-z0-9_-]{6,}+")
 
 PATTERN_WORDS = 2
-#: A pattern needs so many different seeds, and this worth in the end.
+#: A pattern needs so many different trusted instances, and this worth in the end.
 LEAST_SEEDS, LEAST_WORTH = 5, 0.8
 TURNS = 3
 
@@ -68,21 +69,31 @@ def scored_patterns(sightings: DataFrame, turns: int = TURNS) -> DataFrame:
     """``pattern`` and ``worth`` of patterns worth reporting.
 
     ``sightings`` has distinct rows of ``pattern``, ``instance`` (a key) and
-    ``seed``, whether the instance has a fixed form.
+    ``seed``, whether the instance has a fixed form.  Instances of a pattern
+    of high worth are trusted too and can make further patterns candidates;
+    the search ends ``turns`` turns after the last new candidate.
     """
-    seeded = sightings.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).filter(
-        F.col("seeds") >= LEAST_SEEDS).select("pattern")
-    edges = sightings.join(seeded, "pattern").checkpoint()
-    trust = F.when(F.col("seed"), 1.0).otherwise(0.0)
-    for _ in range(turns):
-        worth = edges.withColumn("trust", trust).groupBy("pattern").agg(F.avg("trust").alias("worth"))
-        edges = edges.select("pattern", "instance", "seed").join(worth, "pattern")
-        best = edges.groupBy("instance").agg(F.max("worth").alias("best"))
-        edges = edges.drop("worth").join(best, "instance").checkpoint()
+    # Patterns with too few instances of any sort can never become candidates.
+    common = sightings.groupBy("pattern").agg(F.count("*").alias("n")).filter(
+        F.col("n") >= LEAST_SEEDS).select("pattern")
+    edges = sightings.join(common, "pattern").withColumns(
+        {"trusted": F.col("seed"), "trust": F.col("seed").cast("double")}).checkpoint()
+
+    def candidates() -> DataFrame:
+        return edges.groupBy("pattern").agg(F.avg("trust").alias("worth"), F.count_if("trusted").alias("n")).filter(
+            F.col("n") >= LEAST_SEEDS).select("pattern", "worth")
+
+    known, left = candidates().count(), turns
+    while left:
+        judged = edges.select("pattern", "instance", "seed").join(candidates(), "pattern", "left")
+        best = judged.groupBy("instance").agg(F.coalesce(F.max("worth"), F.lit(0.0)).alias("best"))
         # An instance that no fixed form vouches for is trusted a little less than its best pattern.
-        trust = F.when(F.col("seed"), 1.0).otherwise(0.9 * F.col("best"))
-    return edges.withColumn("trust", trust).groupBy("pattern").agg(F.avg("trust").alias("worth")).filter(
-        F.col("worth") >= LEAST_WORTH)
+        edges = judged.drop("worth").join(best, "instance").select(
+            "pattern", "instance", "seed", (F.col("seed") | (F.col("best") >= LEAST_WORTH)).alias("trusted"),
+            F.when(F.col("seed"), 1.0).otherwise(0.9 * F.col("best")).alias("trust")).checkpoint()
+        found = candidates().count()
+        known, left = found, turns if found > known else left - 1
+    return candidates().filter(F.col("worth") >= LEAST_WORTH)
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
