@@ -20,6 +20,14 @@ from slotwise.session import run_folder
 ASSIGNMENT = (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
               r"""([A-Za-z0-9+/_.=-]+)""")
 
+BREAK = r"(?:\s|\\[rn])"  # white space, or a line break written as an escape
+#: A key from its first line to its last.  Without a last line it ends with its lines of base64.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{BREAK}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{BREAK}*+[A-Za-z0-9+/]{{16,}}+={{0,2}}+)++"
+    r"(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/]{1,15}+={0,2}+(?![^\s\\\"']))?+)?+")
+
 
 def _long_value(found: Column) -> Column:
     """Assignments whose value has 12 characters or more."""
@@ -46,7 +54,7 @@ RULES = (
     Rule("assign", ASSIGNMENT, keep=_long_value),
     Rule("access", r"AKIA[A-Z0-9]{14,}", needs="AKIA"),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{16,}+"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", needs="PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2, needs="PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", needs="eyJ"),
     Rule("url_password", r"://[^\s/:@]{1,256}:[^\s/:@]{1,256}@", needs="://"),
 )
