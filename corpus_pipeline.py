@@ -16,6 +16,8 @@ from slotwise.llm import decontamination, near_duplicates, packing, quality, sec
 from slotwise.session import run_folder
 
 SECRET_MASK = "[secret]"
+#: Documents that share so much of their five-word shingles count as copies.
+COPY_PERCENT = 80
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    groups = near_duplicates.find_near_duplicates(docs)
+    groups = near_duplicates.find_near_duplicates(docs, percent=COPY_PERCENT)
     return docs.join(groups.filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
 
 
