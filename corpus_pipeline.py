@@ -27,9 +27,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_duplicates.find_near_duplicates(docs, percent=COPY_PERCENT)
-    return docs.join(groups.filter(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows count as documents of their own, whether their ids repeat or are NULL.
+    """
+    folder = run_folder(spark, "numbered")  # stored, as row numbers may change when computed again
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates.find_near_duplicates(
+        numbered.select(F.col("_row").alias("doc_id"), "text"), percent=COPY_PERCENT)
+    firsts = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return numbered.join(firsts.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
