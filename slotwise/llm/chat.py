@@ -19,6 +19,9 @@ SPANS_TYPE = "array<struct<start:int,end:int>>"
 START, END = "<|im_start|>", "<|im_end|>"
 #: Speaker names of other layouts and the roles they stand for.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
+#: Records from this length on may hold a text longer than a variant takes.
+LONG_RECORD = 16_000_000
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -45,10 +48,11 @@ class Layout:
         """The record's turns; missing texts are empty, speaker names become roles."""
         blank = lambda c: F.coalesce(c, F.lit(""))
         if not self.messages:
-            parsed = F.from_json(record, ", ".join(f"`{field}` string" for _, field in self.fields))
+            parsed = F.from_json(record, ", ".join(f"`{field}` string" for _, field in self.fields), ANY_LENGTH)
             return F.array(*[F.struct(F.lit(role).alias("role"), blank(parsed[field]).alias("text"))
                              for role, field in self.fields])
-        parsed = F.from_json(record, f"`{self.messages}` array<struct<`{self.role}`:string,`{self.text}`:string>>")
+        parsed = F.from_json(
+            record, f"`{self.messages}` array<struct<`{self.role}`:string,`{self.text}`:string>>", ANY_LENGTH)
         named = lambda role: F.coalesce(*[F.when(role == k, F.lit(v)) for k, v in ROLE_NAMES.items()], role, F.lit(""))
         return F.transform(parsed[self.messages], lambda m: F.struct(
             named(m[self.role]).alias("role"), blank(m[self.text]).alias("text")))
@@ -68,7 +72,10 @@ LAYOUTS = (
 
 def field_shape(record: Column) -> Column:
     """A JSON record's nested field names, sorted, without the types of their values."""
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(record)), r": [A-Z]+(\([0-9, ]+\))?(?=[,>])", "")
+    # Long records are read with their texts emptied, which leaves the names as they are.
+    emptied = F.regexp_replace(record, r':\s*+"(?:[^"\\]++|\\.)*+"', ':""')
+    short = F.when(F.length(record) >= LONG_RECORD, emptied).otherwise(record)
+    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(short)), r": [A-Z]+(\([0-9, ]+\))?(?=[,>])", "")
 
 
 def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
