@@ -22,7 +22,7 @@ KINDS = (*BASE_KINDS, "identifier")
 LOCAL = "A-Za-z0-9._%+-"
 #: Possessive loops match the same text without deep recursion; a look behind spares starts inside a run.
 EMAIL = rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: At least six characters of which four or more are digits, in one run.

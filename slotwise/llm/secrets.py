@@ -92,12 +92,8 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, rules: Seq
         "blob", F.col("todo").alias("rules"), F.concat(*found).alias("findings"))
 
 
-def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``versions`` with ``findings``, an array of spans; NULL text becomes empty text.
-
-    Findings of rule versions that are not in ``rules`` are left out.  Clean
-    versions get an empty array.
-    """
+def found_in(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``version`` (a whole row), its ``text`` and ``findings``, an array of spans, of every version."""
     found = ledger.filter(F.size("findings") > 0).select(
         "blob", F.filter("findings", lambda s: F.exists(
             "rules", lambda key: key.isin([r.key for r in rules]) & key.startswith(F.concat(s["kind"], F.lit("@")))
@@ -105,28 +101,39 @@ def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule]
     # The second key makes the join deal both sides anew, so that adaptive execution can split a content of many versions.
     per_blob = found.groupBy("blob", F.crc32("blob").alias("checksum")).agg(
         F.flatten(F.collect_list("findings")).alias("findings")).drop("checksum")
-    return addressed(versions).join(per_blob, "blob", "left").withColumn(
-        "findings", F.coalesce("findings", F.array().cast(spans.SPAN_TYPE))).drop("blob")
+    return addressed(versions.select(F.struct("*").alias("version"), "text")).join(per_blob, "blob", "left").select(
+        "version", "text", F.coalesce("findings", F.array().cast(spans.SPAN_TYPE)).alias("findings"))
+
+
+def with_findings(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """``versions`` with ``findings``, an array of spans; NULL text becomes empty text.
+
+    Findings of rule versions that are not in ``rules`` are left out.  Clean
+    versions get an empty array.  A column named ``findings`` is replaced;
+    columns of any other name stay as they are.
+    """
+    kept = [F.col("version")[c].alias(c) for c in versions.columns if c.lower() not in ("text", "findings")]
+    return found_in(versions, ledger, rules).select(*kept, "text", "findings")
 
 
 def masked(versions: DataFrame, ledger: DataFrame, mask: str) -> DataFrame:
-    """``versions`` with ``mask`` in place of every secret in ``text``; overlapping ones share a mask."""
-    found = F.array_sort(F.transform("findings", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    # Findings that overlap become one: each begins where all before it have ended.
-    merged = F.aggregate(found, F.array().cast("array<struct<start:int,end:int>>"), lambda done, s: F.when(
-        (F.size(done) > 0) & (s["start"] < F.element_at(done, -1)["end"]),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.element_at(done, -1)["start"].alias("start"),
-            F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))).otherwise(
-        F.concat(done, F.array(s))))
-    text = F.col("text")
-    pieces = F.transform("places", lambda s, at: F.substring(
-        text, F.when(at == 0, 1).otherwise(F.get("places", at - 1)["end"] + 1),
-        s["start"] - F.when(at == 0, 0).otherwise(F.get("places", at - 1)["end"])))
-    last = F.substring(text, F.element_at("places", -1)["end"] + 1, F.length(text))
-    return with_findings(versions, ledger).withColumn("places", merged).withColumn("text", F.when(
-        F.size("places") > 0, F.array_join(F.concat(pieces, F.array(last)), mask)).otherwise(text)).select(
-        *versions.columns)
+    """``versions`` with ``mask`` in place of every secret in ``text``; overlapping ones share a mask.
+
+    NULL text becomes empty text.  All other columns stay, whatever their names.
+    """
+    def clean(found: Column) -> Column:
+        """Places of the text between secrets."""
+        reached = spans.running(F.transform(found, lambda s: s["end"]), F.greatest)
+        place = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        return spans.computed(reached, lambda ends: F.filter(F.concat(
+            F.transform(found, lambda s, at: place(F.when(at == 0, 0).otherwise(F.get(ends, at - 1)), s["start"])),
+            F.array(place(F.element_at(ends, -1), F.length("text")))), lambda p: p["start"] <= p["end"]))
+
+    ordered = F.array_sort(F.transform("findings", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    text = F.when(F.size("findings") > 0, F.array_join(spans.cut(F.col("text"), spans.computed(ordered, clean)), mask)
+                  ).otherwise(F.col("text"))
+    return found_in(versions, ledger).select(*[
+        text.alias(c) if c.lower() == "text" else F.col("version")[c].alias(c) for c in versions.columns])
 
 
 def update_ledger(versions: DataFrame, folder: str, ledger: DataFrame | None = None,

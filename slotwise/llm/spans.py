@@ -5,7 +5,7 @@ A span is ``struct<start, end, kind>`` in code points from 0, end exclusive.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,23 @@ MATCH_TYPE = "array<struct<start:int,end:int,value:string,before:string,after:st
 CONTEXT_CHARS = 48
 
 
+def computed(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Whole numbers, each combined with all before it (a running sum, or the largest so far).
+
+    Every turn reaches twice as far back, so long arrays take few turns.
+    """
+    def reach(held: Column, step: Column) -> Column:
+        return F.transform(held, lambda x, at: F.when(at >= step, combine(x, F.get(held, at - step))).otherwise(x))
+
+    steps = lambda held: F.slice(F.lit([1 << k for k in range(31)]), 1, F.ceil(F.log2(F.size(held) + 1)).cast("int"))
+    return computed(values.cast("array<int>"), lambda held: F.aggregate(steps(held), held, reach))
+
+
 def matches(text: Column, pattern: str, guard: Column | None = None) -> Column:
     """Leftmost non-overlapping matches of ``pattern`` as ``MATCH_TYPE``.
 
@@ -23,24 +40,29 @@ def matches(text: Column, pattern: str, guard: Column | None = None) -> Column:
     yields one piece more than there are matches.  ``guard`` is a cheap test
     that must hold for any text with a match.  NULL text has no matches.
     """
-    pieces = F.split(text, pattern, -1)
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.filter(F.arrays_zip(pieces.alias("gap"), hits.alias("value"),
-                                  F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))).alias("next")),
-                     lambda x: x["value"].isNotNull())
-    start = F.struct(F.array().cast(MATCH_TYPE).alias("found"), F.lit(0).alias("at"))
-
-    def place(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.length(x["gap"])
-        end = begin + F.length(x["value"])
-        match = F.struct(begin.alias("start"), end.alias("end"), x["value"].alias("value"),
-                         F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("before"),
-                         F.left(x["next"], F.lit(CONTEXT_CHARS)).alias("after"))
-        return F.struct(F.concat(done["found"], F.array(match)).cast(MATCH_TYPE).alias("found"), end.alias("at"))
-
+    def placed(parts: Column) -> Column:
+        gap = lambda at: F.get(parts["gaps"], at)
+        sizes = F.transform(parts["hits"], lambda hit, at: F.length(gap(at)) + F.length(hit))
+        return computed(running(sizes, lambda x, y: x + y), lambda ends: F.transform(parts["hits"], lambda hit, at: F.struct(
+            (F.get(ends, at) - F.length(hit)).alias("start"), F.get(ends, at).alias("end"), hit.alias("value"),
+            F.right(gap(at), F.lit(CONTEXT_CHARS)).alias("before"), F.left(gap(at + 1), F.lit(CONTEXT_CHARS)).alias("after"))))
+
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
     seen = text.rlike(pattern) if guard is None else guard & text.rlike(pattern)
-    return F.when(seen, F.aggregate(pairs, start, place, lambda done: done["found"])).otherwise(
-        F.array().cast(MATCH_TYPE))
+    return F.when(seen, computed(parts, placed).cast(MATCH_TYPE)).otherwise(F.array().cast(MATCH_TYPE))
+
+
+def cut(text: Column, places: Column) -> Column:
+    """The parts of ``text`` at ``places``, an array of structs with ``start`` and ``end``.
+
+    Characters of one width are found at once, wherever they stand; the mark
+    in front says how they are written, so that one in the text is kept.
+    """
+    def part(wide: Column, place: Column) -> Column:
+        own = F.substring(wide, place["start"] * 4 + 1, (place["end"] - place["start"]) * 4)
+        return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), own), "UTF-32")
+
+    return computed(F.encode(text, "UTF-32"), lambda wide: F.transform(places, lambda place: part(wide, place)))
 
 
 def as_spans(found: Column, kind: str) -> Column:
