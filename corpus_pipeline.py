@@ -26,26 +26,30 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.filtered(docs, judge)
 
 
-def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id.
-
-    Rows count as documents of their own, whether their ids repeat or are NULL.
-    """
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each document as ``document``, with ``row``, a number of its own; ids may repeat or be NULL."""
     folder = run_folder(spark, "numbered")  # stored, as row numbers may change when computed again
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    numbered = spark.read.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id."""
+    rows = numbered(spark, docs)
     groups = near_duplicates.find_near_duplicates(
-        numbered.select(F.col("_row").alias("doc_id"), "text"), percent=COPY_PERCENT)
-    firsts = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
-        numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
-    return numbered.join(firsts.select("first._row"), "_row", "left_semi").select(*docs.columns)
+        rows.select(F.col("row").alias("doc_id"), "document.text"), percent=COPY_PERCENT)
+    firsts = groups.select(F.col("doc_id").alias("row"), "component_id").join(
+        rows.select("row", "document.doc_id"), "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return rows.join(firsts.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    leaks = decontamination.find_leaks(docs, tables.read(spark, sf_dir, "benchmark", "item_id", "text"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = numbered(spark, docs)
+    leaks = decontamination.find_leaks(rows.select(F.col("row").alias("doc_id"), "document.text"),
+                                       tables.read(spark, sf_dir, "benchmark", "item_id", "text"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("document.*")
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ def _norm(v, digits: int):
     return v
 
 
+def _close(x, y, digits: int) -> bool:
+    """Equal, or doubles that may have been rounded apart."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-12, abs_tol=1.5 * 10**-digits)
+    return x == y
+
+
 def _sort_key(row):
     return [(x is None, str(x)) for x in row]
 
@@ -49,4 +56,4 @@ def assert_matches_sql(df, base: str, sql: str, digits: int = 6):
     want = normalise(sql_rows(base, sql, df.columns), digits)
     assert len(got) == len(want), f"{len(got)} rows, SQL gives {len(want)}"
     for a, b in zip(got, want):
-        assert a == b, f"{a} != {b}"
+        assert all(_close(x, y, digits) for x, y in zip(a, b)), f"{a} != {b}"
