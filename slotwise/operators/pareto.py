@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from slotwise.functions.numeric import percent_half_even, safe_share
 from slotwise.operators.demand import valid_pick_lines
 from slotwise.functions.space import forecast_horizon, space_requirement_columns
+from slotwise.operators.levels import demand_levels, head_curve, level_ranks, rows_within
 from slotwise.operators.ordered import average_ranks, running_sums
 from slotwise.params import HORIZON_WEEKS, PARETO_THRESHOLD, PickScope
 
@@ -60,17 +61,17 @@ def cumulative_demand_curve(master: DataFrame) -> DataFrame:
 
 
 def average_rank(master: DataFrame) -> DataFrame:
-    curve = cumulative_curve(master)
-    return average_ranks(curve, "carton_count").select("sku", "carton_count", "avg_rank")
+    return level_ranks(master.select("sku", "carton_count").checkpoint())
 
 
 def head_rows(master: DataFrame, threshold: float = PARETO_THRESHOLD, weeks: int = HORIZON_WEEKS,
               groups: Sequence[str] = ()) -> DataFrame:
     """Master rows making up ``threshold`` of all cartons, with shares, space and ``site_cartons``, the total."""
-    curve = cumulative_curve(master, groups).withColumnRenamed("_total_cum_cartons", "site_cartons")
+    order = demand_order([c for c in master.columns if c not in groups])
+    head = head_curve(master, order, threshold, groups).withColumnRenamed("total", "site_cartons")
     total = F.col("site_cartons")
-    head = curve.where(F.col("cum_cartons").cast("double") <= F.lit(float(threshold)) * total.cast("double"))
-    head = head.withColumn("usage_pct", safe_share(F.col("carton_count"), total))
+    head = head.withColumns({"usage_pct": safe_share(F.col("carton_count"), total),
+                             "cum_pct": percent_half_even(F.col("cum_cartons"), total)})
     return head.withColumns(space_requirement_columns(weeks, "forecast_2wk"))
 
 
@@ -82,18 +83,14 @@ def pareto_head(master: DataFrame, threshold: float = PARETO_THRESHOLD, weeks: i
 
 
 def pareto_threshold_sweep(master: DataFrame, thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
-    """Head size and carton share for several cut-offs, in one pass over the curve."""
-    curve = cumulative_curve(master)
-    cum = F.col("cum_cartons").cast("double")
-    total = F.col("_total_cum_cartons")
+    """Head size and carton share for several cut-offs, from one row per distinct carton count."""
+    levels = demand_levels(master.select("carton_count"))
     aggs = []
     for i, t in enumerate(thresholds):
-        inside = cum <= F.lit(float(t)) * total.cast("double")
-        aggs.append(F.count(F.when(inside, 1)).alias(f"rows_{i}"))
-        aggs.append(F.coalesce(F.sum(F.when(inside, F.col("carton_count"))), F.lit(0)).cast("long")
-                    .alias(f"cartons_{i}"))
-    aggs.append(F.coalesce(F.sum("carton_count"), F.lit(0)).cast("long").alias("grand"))
-    wide = curve.agg(*aggs)
+        aggs.append(F.coalesce(F.sum(rows_within(t)), F.lit(0)).alias(f"rows_{i}"))
+        aggs.append(F.coalesce(F.sum(rows_within(t) * F.col("carton_count")), F.lit(0)).cast("long").alias(f"cartons_{i}"))
+    aggs.append(F.coalesce(F.first("total"), F.lit(0)).cast("long").alias("grand"))
+    wide = levels.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"rows_{i}").alias("head_rows"),
                               F.col(f"cartons_{i}").alias("head_cartons"))
                      for i, t in enumerate(thresholds)])
@@ -123,9 +120,8 @@ def pareto_head_by_period(picks: DataFrame, scope: PickScope, threshold: float =
 
 
 def _head_of_periods(demand: DataFrame, threshold: float) -> DataFrame:
-    curve = cumulative_curve(demand, groups=["fiscal_period"])
-    total = F.col("_total_cum_cartons")
-    head = curve.where(F.col("cum_cartons").cast("double") <= F.lit(float(threshold)) * total.cast("double"))
+    head = head_curve(demand, demand_order(["sku", "carton_count"]), threshold, ["fiscal_period"]).withColumn(
+        "cum_pct", percent_half_even(F.col("cum_cartons"), F.col("total")))
     head = average_ranks(head, "carton_count", groups=["fiscal_period"])
     return head.select("fiscal_period", "sku", "carton_count", "cum_cartons", "cum_pct", "avg_rank")
 
