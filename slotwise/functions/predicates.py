@@ -66,3 +66,9 @@ def in_scope(scope: PickScope) -> Column:
 
 def valid_in_scope(scope: PickScope) -> Column:
     return valid_line() & in_scope(scope)
+
+
+# The valid-line rule as SQL, for cross-checks.
+VALID_LINE_SQL = """status_code <> '99' AND control_char NOT IN ('#', 'T')
+  AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR')
+  AND zero_unit_flag IS NULL AND valid_period = 'Y'"""

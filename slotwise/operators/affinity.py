@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.predicates import VALID_LINE_SQL
 from slotwise.operators.demand import valid_pick_lines
 from slotwise.params import PickScope
 
@@ -34,12 +35,10 @@ def item_affinity(picks: DataFrame, scope: PickScope = AFFINITY_SCOPE) -> DataFr
             .select("site_code", "sku_a", "sku_b", "shared_cartons", "cartons_a", "cartons_b", lift.alias("lift")))
 
 
-ITEM_AFFINITY_SQL = """
+ITEM_AFFINITY_SQL = f"""
 WITH i AS (
   SELECT DISTINCT site_code, carton_id, sku FROM carton_picks
-  WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
-    AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
-    AND valid_period = 'Y' AND business_unit = 'CONTRACT'),
+  WHERE {VALID_LINE_SQL} AND business_unit = 'CONTRACT'),
 h AS (SELECT site_code, sku, COUNT(*) AS n FROM i GROUP BY ALL),
 e AS (SELECT site_code, COUNT(DISTINCT carton_id) AS n FROM i GROUP BY ALL),
 s AS (SELECT a.site_code, a.sku AS sku_a, b.sku AS sku_b, COUNT(*) AS shared_cartons

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from slotwise.functions.dates import utc_week
-from slotwise.functions.predicates import valid_in_scope, valid_line
+from slotwise.functions.predicates import VALID_LINE_SQL, valid_in_scope, valid_line
 from slotwise.params import BREAKPACK, DEMAND_SCOPE, FULL_CASE, SUMMARY_SCOPE, PickScope
 
 # Base-2 logarithm of a distinct-count sketch's buckets; errors stay near 1%.
@@ -118,16 +118,12 @@ def approx_pick_type_summary(picks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataF
                  approx_distinct("sku", lg_k).alias("sku_count")))
 
 
-_VALID_SQL = """status_code <> '99' AND control_char NOT IN ('#', 'T')
-  AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR')
-  AND zero_unit_flag IS NULL AND valid_period = 'Y'"""
-
 PICK_TYPE_SUMMARY_SQL = f"""
 SELECT pick_type,
        CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count,
        CAST(COUNT(DISTINCT sku) AS BIGINT) AS sku_count
 FROM carton_picks
-WHERE {_VALID_SQL}
+WHERE {VALID_LINE_SQL}
   AND fiscal_year = '2023' AND business_unit = 'CONTRACT'
   AND fiscal_period IN ('1_CTS', '2_CTS', '3_CTS')
   AND site_code = '00864' AND hub = 'Holtor Hub'
@@ -137,7 +133,7 @@ GROUP BY pick_type
 SKU_DEMAND_SQL = f"""
 SELECT sku, CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count
 FROM carton_picks
-WHERE {_VALID_SQL}
+WHERE {VALID_LINE_SQL}
   AND fiscal_year = '2023' AND business_unit = 'CONTRACT' AND fiscal_period = '4_CTS'
   AND site_code = '00864' AND pick_type = 'FULL CASE'
 GROUP BY sku
@@ -145,7 +141,7 @@ GROUP BY sku
 
 VALID_PICK_LINES_SQL = f"""
 SELECT * FROM carton_picks
-WHERE {_VALID_SQL}
+WHERE {VALID_LINE_SQL}
   AND fiscal_year = '2023' AND business_unit = 'CONTRACT'
   AND fiscal_period IN ('1_CTS', '2_CTS', '3_CTS')
   AND site_code = '00864' AND hub = 'Holtor Hub'
@@ -159,7 +155,7 @@ SELECT sku,
        CAST(COUNT(DISTINCT CASE WHEN pick_type = 'FULL CASE' THEN carton_id END) AS BIGINT)
          AS full_case_cartons
 FROM carton_picks
-WHERE {_VALID_SQL}
+WHERE {VALID_LINE_SQL}
   AND fiscal_year = '2023' AND business_unit = 'CONTRACT'
   AND fiscal_period IN ('1_CTS', '2_CTS', '3_CTS')
   AND site_code = '00864' AND hub = 'Holtor Hub'
@@ -170,7 +166,7 @@ SKU_DEMAND_BY_SITE_PERIOD_SQL = f"""
 SELECT site_code, fiscal_year, fiscal_period, pick_type, sku,
        CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count
 FROM carton_picks
-WHERE {_VALID_SQL} AND business_unit = 'CONTRACT'
+WHERE {VALID_LINE_SQL} AND business_unit = 'CONTRACT'
 GROUP BY site_code, fiscal_year, fiscal_period, pick_type, sku
 """
 
@@ -179,7 +175,7 @@ SELECT site_code, hub, fiscal_year, fiscal_period, pick_type,
        CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count,
        CAST(COUNT(DISTINCT sku) AS BIGINT) AS sku_count
 FROM carton_picks
-WHERE {_VALID_SQL} AND business_unit = 'CONTRACT'
+WHERE {VALID_LINE_SQL} AND business_unit = 'CONTRACT'
 GROUP BY site_code, hub, fiscal_year, fiscal_period, pick_type
 """
 
@@ -187,6 +183,6 @@ PICK_TYPE_TREND_SQL = f"""
 SELECT site_code, pick_type, CAST(date_trunc('week', picked_at) AS DATE) AS week_start,
        CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count, CAST(COUNT(*) AS BIGINT) AS line_count
 FROM carton_picks
-WHERE {_VALID_SQL} AND business_unit = 'CONTRACT'
+WHERE {VALID_LINE_SQL} AND business_unit = 'CONTRACT'
 GROUP BY site_code, pick_type, CAST(date_trunc('week', picked_at) AS DATE)
 """

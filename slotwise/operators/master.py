@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.predicates import VALID_LINE_SQL
 from slotwise.operators.demand import sku_demand, valid_pick_lines
 from slotwise.params import DEFAULT_MASTER, MasterScope
 from slotwise.sources.tables import ATTRIBUTE_COLUMNS
@@ -112,9 +113,7 @@ def item_master_by_site(picks: DataFrame, attributes: DataFrame, forecasts: Data
     return joined.distinct()
 
 
-_MASTER_VALID_SQL = """status_code <> '99' AND control_char NOT IN ('#', 'T')
-      AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR')
-      AND zero_unit_flag IS NULL AND valid_period = 'Y'
+_MASTER_VALID_SQL = f"""{VALID_LINE_SQL}
       AND fiscal_year = '2023' AND business_unit = 'CONTRACT'
       AND fiscal_period IN ('1_CTS', '2_CTS', '3_CTS') AND pick_type = 'FULL CASE'"""
 

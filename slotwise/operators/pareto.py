@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotwise.functions.predicates import VALID_LINE_SQL
 from slotwise.functions.numeric import percent_half_even, safe_share
 from slotwise.operators.demand import valid_pick_lines
 from slotwise.functions.space import forecast_horizon, space_requirement_columns
@@ -324,13 +325,11 @@ SELECT site_number, sku, carton_count, usage_pct, cum_cartons, cum_pct, avg_rank
 FROM ({_head_sql(_by_site_curve_sql(), "site_number")}) x
 """
 
-PARETO_HEAD_BY_PERIOD_SQL = """
+PARETO_HEAD_BY_PERIOD_SQL = f"""
 WITH d AS (
   SELECT fiscal_period, sku, CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count
   FROM carton_picks
-  WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
-    AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
-    AND valid_period = 'Y' AND site_code = '00864' AND fiscal_year = '2023'
+  WHERE {VALID_LINE_SQL} AND site_code = '00864' AND fiscal_year = '2023'
     AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE'
   GROUP BY fiscal_period, sku),
 c AS (
@@ -361,9 +360,7 @@ WITH h AS (SELECT fiscal_period, sku, TRY_CAST(split_part(fiscal_period, '_', 1)
            FROM ({PARETO_HEAD_BY_PERIOD_SQL}) x),
 p AS (SELECT DISTINCT fiscal_period, TRY_CAST(split_part(fiscal_period, '_', 1) AS INTEGER) AS n
       FROM carton_picks
-      WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
-        AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
-        AND valid_period = 'Y' AND site_code = '00864' AND fiscal_year = '2023'
+      WHERE {VALID_LINE_SQL} AND site_code = '00864' AND fiscal_year = '2023'
         AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE')
 SELECT p.fiscal_period,
        CAST((SELECT COUNT(*) FROM h WHERE h.fiscal_period IS NOT DISTINCT FROM p.fiscal_period) AS BIGINT)
@@ -377,14 +374,12 @@ SELECT p.fiscal_period,
 FROM p
 """
 
-VELOCITY_CLASS_CHANGES_SQL = """
+VELOCITY_CLASS_CHANGES_SQL = f"""
 WITH d AS (
   SELECT CASE WHEN ltrim(site_code, '0') = '' THEN '0' ELSE ltrim(site_code, '0') END AS site_number,
          fiscal_period, sku, CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count
   FROM carton_picks
-  WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
-    AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
-    AND valid_period = 'Y' AND fiscal_year = '2023' AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE'
+  WHERE {VALID_LINE_SQL} AND fiscal_year = '2023' AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE'
   GROUP BY 1, 2, 3),
 c AS (
   SELECT d.*, TRY_CAST(split_part(fiscal_period, '_', 1) AS INTEGER) AS n,

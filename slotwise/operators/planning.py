@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.predicates import valid_line
+from slotwise.functions.predicates import VALID_LINE_SQL, valid_line
 from slotwise.operators.demand import valid_pick_lines
 from slotwise.operators.master import site_number_of
 from slotwise.params import ACTIVE_STATUS, DEFAULT_MASTER, FULL_CASE, PickScope
@@ -138,7 +138,7 @@ SELECT site_number, sku, vendor_id, units_on_hand, lead_time_days, needed_units,
 FROM n
 """
 
-FORECAST_ACCURACY_SQL = """
+FORECAST_ACCURACY_SQL = f"""
 WITH s AS (
   SELECT site_number, sku, run_date, MAX(forecast_4wk) AS forecast
   FROM replenishment_forecasts
@@ -148,8 +148,7 @@ WITH s AS (
   GROUP BY ALL),
 l AS (
   SELECT DISTINCT * FROM carton_picks
-  WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
-    AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL AND valid_period = 'Y'),
+  WHERE {VALID_LINE_SQL}),
 p AS (
   SELECT s.site_number, s.sku, s.run_date, s.forecast, CAST(COALESCE(SUM(l.units), 0) AS BIGINT) AS picked
   FROM s LEFT JOIN l ON ltrim(l.site_code, '0') = s.site_number AND l.sku = s.sku

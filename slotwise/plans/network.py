@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import clustering, features, pareto, quality
+from slotwise.operators import clustering, features, pareto, quality, scoped_counts
 from slotwise.operators.master import ITEM_MASTER_BY_SITE_SQL
 from slotwise.plans.jobs import SEGMENT_INPUT, item_master_by_site_frame
+from slotwise.params import FULL_CASE
+from slotwise.session import run_folder
 from slotwise.sources.tables import Tables
 
+YEAR = ("site_code", "fiscal_year")
+CONTRACT = scoped_counts.ANYWHERE.with_(business_unit="CONTRACT")
+
 
 def segment_by_site(spark: SparkSession, base: str) -> DataFrame:
     """Six demand/space segments per site, each site scaled and fitted on its own items."""
@@ -42,6 +47,23 @@ def approx_column_profile(spark: SparkSession, base: str) -> DataFrame:
     return quality.approx_distinct_profile(Tables(spark, base).carton_picks)
 
 
+def stored_counts(spark: SparkSession, base: str, output: str | None = None) -> str:
+    """Store the counts that answer for any sites and periods; their folder."""
+    folder = output or run_folder(spark, "scoped_counts")
+    scoped_counts.store_counts(Tables(spark, base).carton_picks, folder)
+    return folder
+
+
+def pick_type_mix_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct cartons and items per site, year and pick type over all its periods and hubs, from stored counts."""
+    return scoped_counts.pick_type_summary(spark, stored_counts(spark, base), CONTRACT, YEAR)
+
+
+def sku_demand_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct full-case cartons per site, year and item over all its periods and hubs, from stored counts."""
+    return scoped_counts.sku_demand(spark, stored_counts(spark, base), CONTRACT.with_(pick_type=FULL_CASE), YEAR)
+
+
 SPACE_BY_SITE_SQL = f"""
 WITH m AS (SELECT site_number, unit_volume * (forecast_4wk * 2 / 4) AS space FROM ({ITEM_MASTER_BY_SITE_SQL}) x),
 h AS (SELECT site_number, COUNT(*) AS n, COALESCE(SUM(total_space), 0) AS space

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from slotwise.functions.dates import utc_day
-from slotwise.functions.predicates import valid_in_scope
+from slotwise.functions.predicates import VALID_LINE_SQL, valid_in_scope
 from slotwise.params import FULL_CASE, PickScope
 
 KEY = ("site_code", "fiscal_year", "fiscal_period", "sku")
@@ -108,11 +108,9 @@ def read_demand_table(spark: SparkSession, table: str) -> DataFrame:
     return current_counts(_stored(spark, table, DEMAND_SCHEMA))
 
 
-SKU_DEMAND_BY_PERIOD_SQL = """
+SKU_DEMAND_BY_PERIOD_SQL = f"""
 SELECT site_code, fiscal_year, fiscal_period, sku, CAST(COUNT(DISTINCT carton_id) AS BIGINT) AS carton_count
 FROM carton_picks
-WHERE status_code <> '99' AND control_char NOT IN ('#', 'T')
-  AND pick_type NOT IN ('DUMMY WRAP AND LABEL', 'RSI', 'DNR') AND zero_unit_flag IS NULL
-  AND valid_period = 'Y' AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE'
+WHERE {VALID_LINE_SQL} AND business_unit = 'CONTRACT' AND pick_type = 'FULL CASE'
 GROUP BY site_code, fiscal_year, fiscal_period, sku
 """
