@@ -38,7 +38,7 @@ def test_many_tasks_write_few_files(spark, data_dir, scratch):
 
 
 def test_merge_leaves_other_overwrites_alone(spark, scratch):
-    pairs = spark.createDataFrame([("00864", 1, 5, 1, "2023", "1_CTS")], upsert.PAIR_SCHEMA)
+    pairs = spark.createDataFrame([("00864", 1, 5, 1, 1, "2023", "1_CTS")], upsert.PAIR_SCHEMA)
     upsert.merge_demand_batch(pairs, 1, [("2023", "1_CTS")], f"{scratch}/table", f"{scratch}/pairs")
     for rows in (4, 2):
         spark.range(rows).withColumn("part", F.col("id")).write.mode("overwrite").partitionBy("part").parquet(f"{scratch}/other")

@@ -1,6 +1,7 @@
 """Landed files, quarantine, streaming restarts and keyed merges."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -93,8 +94,29 @@ def test_merge_batches_are_idempotent_and_touch_only_their_keys(spark, scratch):
     merge(first, 1)
     want = {("1_CTS", 5): 2, ("1_CTS", 6): 1, ("2_CTS", 5): 1, ("3_CTS", 5): 1}
     assert merge(late, 2) == want
-    touched = spark.read.parquet(f"{scratch}/t/batch=2").select("fiscal_period", "sku").collect()
+    touched = spark.read.parquet(f"{scratch}/t/segment=2").select("fiscal_period", "sku").collect()
     assert sorted(map(tuple, touched)) == [("1_CTS", 5), ("3_CTS", 5)]
     assert merge(late, 2) == want and merge(first, 1) == want
     assert merge([("1_CTS", 5, 3)], 3) == want  # nothing new
 
+
+def test_archive_leaves_the_versions_of_daily_merges(spark, scratch):
+    draw = random.Random(3)
+    days = [dt.datetime(2023, 4, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=k) for k in range(6)]
+    rows = [(draw.randrange(25), draw.choice([5, 6]), "10", "P", "FULL CASE", None, "Y", "2023", draw.choice(["4_CTS", "5_CTS"]),
+             "CONTRACT", "00864", None, 1, days[0], draw.choice(days)) for _ in range(150)]
+    lines = spark.createDataFrame(rows, CARTON_PICKS)
+    wanted = normalise(lines.groupBy(*upsert.KEY).agg(F.count_distinct("carton_id")).collect())
+    assert normalise(upsert.merge_archive(lines, f"{scratch}/once").collect()) == wanted
+    for day in days:
+        own = upsert.first_seen(lines.where(F.col("loaded_at") == day)).checkpoint()
+        batch = (day.date() - dt.date(1970, 1, 1)).days
+        touched = [tuple(r) for r in own.select(*upsert.PARTITIONS).distinct().collect()]
+        upsert.merge_demand_batch(own, batch, touched, f"{scratch}/daily/table", f"{scratch}/daily/pairs")
+    versions = [normalise(spark.read.parquet(f"{scratch}/{name}/table").select(*upsert.KEY, "batch", "carton_count").collect())
+                for name in ("once", "daily")]
+    assert versions[0] == versions[1]
+    upsert.compact(spark, f"{scratch}/daily", f"{scratch}/new")
+    assert normalise(upsert.read_demand_table(spark, f"{scratch}/new/table").collect()) == wanted
+    upsert.merge_demand_batch(own, batch + 1, touched, f"{scratch}/new/table", f"{scratch}/new/pairs")
+    assert normalise(upsert.read_demand_table(spark, f"{scratch}/new/table").collect()) == wanted
