@@ -159,19 +159,60 @@ def kmeans_fit(scaled: DataFrame, k: int = CLUSTERS, seed: int = SEED, key: str
         F.coalesce("cost", F.lit(0.0)).alias("cost"))
 
 
+def spread_seeds(points: DataFrame, features: Sequence[str], count: int, seed: int, key: str) -> list[list[float]]:
+    """``count`` points drawn one after another by k-means++, so that the first n of them seed a fit of n clusters."""
+    row, seeds = [key, *features], []
+    for turn in range(count):
+        score = -F.log(_uniform(seed, turn, row))
+        if seeds:
+            apart = _nearest([F.col(f) for f in features], _centre_array(seeds))["d2"]
+            score = F.when(apart > 0, score / apart)
+        drawn = points.agg(F.min_by(F.struct(*features), score)).first()[0]
+        seeds.append([float(v) for v in drawn])
+    return seeds
+
+
+def fit_sweep(points: DataFrame, features: Sequence[str], ks: Sequence[int], seed: int = SEED, key: str = "sku",
+              max_steps: int = MAX_REFINE_STEPS) -> dict[int, tuple[list[list[float]], float]]:
+    """Centres and cost of a settled k-means fit for every number of clusters in ``ks``.
+
+    Every point is labelled for all fits at once, so a step is one job
+    however many fits there are.  A fit that has lost a cluster gets the
+    point farthest from its centres as a new one.
+    """
+    distinct = distinct_points(points, features, max(ks))
+    goals = {k: min(k, distinct) for k in ks}
+    seeds = spread_seeds(points, features, distinct, seed, key)
+    fits, done, sizes = {k: seeds[:goal] for k, goal in goals.items() if goal}, {k: ([], 0.0) for k in ks}, {}
+    columns = [F.col(f) for f in features]
+    for _ in range(max_steps):
+        if not fits:
+            return done
+        labels = [F.struct(F.lit(k).alias("fit"), _nearest(columns, _centre_array(c)).alias("best")) for k, c in fits.items()]
+        labelled = points.select(*features, F.explode(F.array(*labels)).alias("label")).select(*features, "label.fit", "label.best.*")
+        stats = labelled.groupBy("fit", "id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("d2").alias("cost"), F.array(*[F.avg(f) for f in features]).alias("mean"),
+            F.max(F.struct("d2", *features)).alias("far")).orderBy("fit", "id").collect()
+        for k in list(fits):
+            own = [r for r in stats if r["fit"] == k]
+            new, before = [list(r["mean"]) for r in own], sizes.get(k)
+            lost = goals[k] - len(new)
+            far = sorted((tuple(r["far"]) for r in own), reverse=True)[:lost]
+            new += [list(map(float, point)) for apart, *point in far if apart > 0]
+            sizes[k] = [r["n"] for r in own]
+            if not lost and sizes[k] == before and np.abs(np.subtract(new, fits[k])).max() <= SETTLED:
+                done[k] = ordered_centres(new), float(sum(r["cost"] for r in own))
+                del fits[k]
+            else:
+                fits[k] = new
+    raise RuntimeError(f"k-means has not settled after {max_steps} steps")
+
+
 def kmeans_elbow(scaled: DataFrame, ks: Sequence[int] = tuple(range(1, 11)), seed: int = SEED,
                  key: str = "sku") -> DataFrame:
     """Within-cluster cost of a fit for each k, on one prepared copy of the points."""
-    points = prepare_points(scaled, Z_FEATURES, key)
-    distinct = distinct_points(points, Z_FEATURES, max(ks))
-    rows = []
-    for k in ks:
-        centres = fit_centres(points, Z_FEATURES, k, seed, distinct=distinct)
-        cost = 0.0
-        if centres:
-            cost = (assign_nearest(points, Z_FEATURES, centres)
-                    .agg(F.sum(F.col("distance") * F.col("distance"))).first()[0]) or 0.0
-        rows.append((int(k), len(centres), float(cost)))
+    fits = fit_sweep(prepare_points(scaled, Z_FEATURES, key), Z_FEATURES, ks, seed, key)
+    rows = [(int(k), len(fits[k][0]), fits[k][1]) for k in ks]
     return scaled.sparkSession.createDataFrame(rows, "k int, centres int, cost double")
 
 

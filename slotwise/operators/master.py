@@ -182,3 +182,10 @@ LEFT JOIN (SELECT DISTINCT site_number, sku, {_ATTRS} FROM item_attributes) a
 LEFT JOIN (SELECT * FROM replenishment_forecasts WHERE run_date = DATE '2023-05-02') f
   ON d.site_number = f.site_number AND d.sku = f.sku
 """
+
+ITEM_MASTER_BY_RUN_SQL = f"""
+SELECT DISTINCT f.run_date, d.sku, d.carton_count, {_A_ATTRS}, {_F_COLS}
+FROM ({MASTER_DEMAND_SQL}) d
+LEFT JOIN (SELECT DISTINCT sku, {_ATTRS} FROM item_attributes WHERE site_number = '864') a ON d.sku = a.sku
+LEFT JOIN (SELECT * FROM replenishment_forecasts WHERE site_number = '864' AND year(run_date) = 2023) f ON d.sku = f.sku
+"""

@@ -1,5 +1,7 @@
 """k-means invariants: centres are member means, points sit with their nearest centre."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -129,3 +131,28 @@ def test_squared_silhouette_equals_brute_force(spark):
 def test_squared_silhouette_of_one_cluster_is_null(spark):
     df = spark.createDataFrame([(0.0, 1.0, 2), (3.0, 1.0, 2)], "total_space_z double, forecast_2wk_z double, cluster int")
     assert tuple(clustering.squared_silhouette(df).first()) == (2, 1, None)
+
+
+def test_sweep_fits_are_settled_and_cheapen(spark):
+    draw = random.Random(9)
+    rows = [(k, draw.gauss(4 * (k % 5), 0.3), draw.gauss(3 * (k % 3), 0.3)) for k in range(300)]
+    points = spark.createDataFrame(rows, "sku long, total_space_z double, forecast_2wk_z double")
+    fits = clustering.fit_sweep(points, clustering.Z_FEATURES, range(1, 11))
+    plane = np.array([r[1:] for r in rows])
+    for k, (centres, cost) in fits.items():
+        apart = ((plane[:, None] - np.array(centres)[None]) ** 2).sum(2)
+        label = apart.argmin(1)
+        assert len(centres) == k == len(set(label)) and cost == pytest.approx(apart.min(1).sum())
+        assert all(np.allclose(plane[label == i].mean(0), c, atol=1e-6) for i, c in enumerate(centres))
+    assert fits[1][1] == pytest.approx(((plane - plane.mean(0)) ** 2).sum())
+    assert fits[10][1] < fits[5][1] < fits[1][1]
+
+
+def test_sweep_of_few_distinct_points(spark):
+    schema = "sku long, total_space_z double, forecast_2wk_z double"
+    rows = [(k, float(k % 3), 0.0) for k in range(30)]
+    found = {r["k"]: (r["centres"], r["cost"]) for r in clustering.kmeans_elbow(spark.createDataFrame(rows, schema)).collect()}
+    assert found[2][0] == 2 and found[2][1] > 0
+    assert all(found[k] == (3, pytest.approx(0)) for k in range(3, 11))
+    none = clustering.kmeans_elbow(spark.createDataFrame([], schema)).collect()
+    assert [(r["centres"], r["cost"]) for r in none] == [(0, 0.0)] * 10
