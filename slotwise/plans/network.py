@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.operators import clustering, features, pareto, quality, scoped_counts
+from slotwise.operators import clustering, features, leaders, pareto, quality, scoped_counts
 from slotwise.operators.master import ITEM_MASTER_BY_SITE_SQL
 from slotwise.plans.jobs import SEGMENT_INPUT, item_master_by_site_frame
 from slotwise.params import FULL_CASE
@@ -64,6 +64,11 @@ def sku_demand_by_year(spark: SparkSession, base: str) -> DataFrame:
     return scoped_counts.sku_demand(spark, stored_counts(spark, base), CONTRACT.with_(pick_type=FULL_CASE), YEAR)
 
 
+def network_demand_leaders(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 items in most full-case cartons over all sites and years."""
+    return leaders.demand_leaders(Tables(spark, base).carton_picks)
+
+
 SPACE_BY_SITE_SQL = f"""
 WITH m AS (SELECT site_number, unit_volume * (forecast_4wk * 2 / 4) AS space FROM ({ITEM_MASTER_BY_SITE_SQL}) x),
 h AS (SELECT site_number, COUNT(*) AS n, COALESCE(SUM(total_space), 0) AS space
