@@ -1,6 +1,8 @@
 """Slot placement, demand prediction and item affinity on small rows and on the tables."""
 
-import pandas as pd
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import normalise
@@ -9,13 +11,43 @@ from slotwise.plans import planning as jobs
 from slotwise.sources.tables import Tables
 
 
-def test_items_take_the_smallest_free_slot_largest_first():
-    items = pd.DataFrame({"site_number": "1", "sku": [1, 2, 3, 4, 5], "velocity_class": "A", "segment": 0,
-                          "total_space": [5.0, 9.0, 5.0, None, 20.0], "unit_width": [1.0, 1.0, 1.0, 1.0, 1.0],
-                          "unit_height": 1.0})
-    rooms = pd.DataFrame({"slot_id": [10, 11, 12], "usable_cube": [9.0, 6.0, None], "face_width": 2.0, "face_height": 2.0})
-    got = {r.sku: (None if pd.isna(r.slot_id) else r.slot_id, r.status) for r in slots.place(items, rooms).itertuples()}
-    assert got == {1: (11, "placed"), 2: (10, "placed"), 3: (None, "taken"), 4: (None, "no_fit"), 5: (None, "no_fit")}
+ITEMS = "site_number string, sku long, velocity_class string, segment int, total_space double, unit_width double, unit_height double"
+ROOMS = "slot_id long, site_number string, zone string, slot_type string, usable_cube double, face_width double, face_height double"
+
+
+def test_items_take_the_smallest_free_slot_largest_first(spark):
+    items = [("1", sku, "A", 0, space, 1.0, 1.0) for sku, space in enumerate((5.0, 9.0, 5.0, None, 20.0), 1)]
+    rooms = [(10 + k, "1", "A", "SHELF", cube, 2.0, 2.0) for k, cube in enumerate((9.0, 6.0, None))]
+    out = slots.slot_assignment(spark.createDataFrame(items, ITEMS), spark.createDataFrame(rooms, ROOMS))
+    assert {r.sku: (r.slot_id, r.status) for r in out.collect()} == {
+        1: (11, "placed"), 2: (10, "placed"), 3: (None, "taken"), 4: (None, "no_fit"), 5: (None, "no_fit")}
+
+
+def one_after_another(items, rooms):
+    """Each item's slot and status when all items choose in turn."""
+    found, used = {}, set()
+    for site, sku, zone, segment, *size in sorted(items, key=lambda item: (-(item[4] or 0), item[1])):
+        fitting = sorted((room[4], room[0]) for room in rooms
+                         if room[1:4] == (site, zone, slots.SLOT_TYPES[segment]) and None not in (*size, *room[4:])
+                         and all(own <= least for own, least in zip(size, room[4:])))
+        free = [slot for _, slot in fitting if slot not in used]
+        used.update(free[:1])
+        found[site, sku] = (free[0], "placed") if free else (None, "taken" if fitting else "no_fit")
+    return found
+
+
+@pytest.mark.parametrize("block_rows", [5, 40, 10_000])
+def test_blocks_of_any_length_give_the_same_slots(spark, block_rows):
+    draw = random.Random(block_rows)
+    sizes = lambda: [draw.choice([None, *range(1, 12), *range(1, 12)]), draw.randint(1, 4), draw.randint(1, 4)]
+    number = lambda values: [None if v is None else float(v) for v in values]
+    items = [(draw.choice("112"), sku, draw.choice("AB"), draw.choice([0, 0, 1]), *number(sizes())) for sku in range(150)]
+    rooms = [(slot, draw.choice("112"), draw.choice(["A", "B", None]), draw.choice(["SHELF", "SHELF", "CARTON FLOW", "shelf"]),
+              *number(sizes())) for slot in range(130)]
+    out = slots.slot_assignment(spark.createDataFrame(items, ITEMS), spark.createDataFrame(rooms, ROOMS), block_rows)
+    rows = out.collect()
+    assert len(rows) == len(items)
+    assert {(r.site_number, r.sku): (r.slot_id, r.status) for r in rows} == one_after_another(items, rooms)
 
 
 def test_every_head_item_is_placed_once_or_explained(spark, data_dir):
