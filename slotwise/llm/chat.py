@@ -2,11 +2,13 @@
 
 A record is JSON.  The hash of its nested field paths (its fingerprint)
 selects a declared layout, which says where roles and texts stand; the record
-becomes canonical turns, and a template writes them out.
+becomes canonical turns, and a template writes them out.  Fields that a layout
+does not name, such as ids and sources, do not count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +21,6 @@ SPANS_TYPE = "array<struct<start:int,end:int>>"
 START, END = "<|im_start|>", "<|im_end|>"
 #: Speaker names of other layouts and the roles they stand for.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
-#: Records from this length on may hold a text longer than a variant takes.
-LONG_RECORD = 16_000_000
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
@@ -38,11 +38,11 @@ class Layout:
     fields: tuple[tuple[str, str], ...] = ()
 
     @property
-    def shape(self) -> str:
-        """The nested field names of such a record, in the notation of ``field_shape``."""
+    def paths(self) -> list[str]:
+        """The fields that such a record has, in the notation of ``field_paths``."""
         if self.messages:
-            return f"OBJECT<{self.messages}: ARRAY<OBJECT<{', '.join(sorted([self.role, self.text]))}>>>"
-        return f"OBJECT<{', '.join(sorted(field for _, field in self.fields))}>"
+            return sorted([f"{self.messages}.{self.role}", f"{self.messages}.{self.text}"])
+        return sorted(field for _, field in self.fields)
 
     def turns(self, record: Column) -> Column:
         """The record's turns; missing texts are empty, speaker names become roles."""
@@ -58,31 +58,54 @@ class Layout:
             named(m[self.role]).alias("role"), blank(m[self.text]).alias("text")))
 
 
+#: A record has the first of these layouts whose fields it has.
 LAYOUTS = (
     Layout("messages", "role", "content"),
     Layout("conversations", "from", "value"),
+    Layout(fields=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
     Layout(fields=(("user", "prompt"), ("assistant", "response"))),
     Layout(fields=(("user", "prompt"), ("assistant", "completion"))),
     Layout(fields=(("user", "question"), ("assistant", "answer"))),
-    Layout(fields=(("user", "instruction"), ("assistant", "output"))),
     Layout(fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout(fields=(("system", "system"), ("user", "prompt"), ("assistant", "response"))),
+    Layout(fields=(("user", "instruction"), ("assistant", "output"))),
 )
 
 
-def field_shape(record: Column) -> Column:
-    """A JSON record's nested field names, sorted, without the types of their values."""
-    # Long records are read with their texts emptied, which leaves the names as they are.
-    emptied = F.regexp_replace(record, r':\s*+"(?:[^"\\]++|\\.)*+"', ':""')
-    short = F.when(F.length(record) >= LONG_RECORD, emptied).otherwise(record)
-    return F.regexp_replace(F.schema_of_variant(F.try_parse_json(short)), r": [A-Z]+(\([0-9, ]+\))?(?=[,>])", "")
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def field_paths(record: Column, lists: list[str]) -> Column:
+    """Field names of a JSON record, and of the objects in its ``lists`` as ``list.name``; none if it is broken."""
+    none = F.array().cast("array<string>")
+    names = lambda json: F.coalesce(F.json_object_keys(json), none)
+
+    def listed(parsed: Column, name: str) -> Column:
+        fields = F.flatten(F.transform(parsed[name], names))
+        return F.coalesce(F.transform(fields, lambda field: F.concat(F.lit(f"{name}."), field)), none)
+
+    def paths(emptied: Column) -> Column:
+        parsed = F.from_json(emptied, ", ".join(f"`{name}` array<string>" for name in lists))
+        return bound(parsed, lambda p: F.array_distinct(F.concat(names(emptied), *[listed(p, name) for name in lists])))
+
+    # Names are read from the record with all texts emptied, so texts may have any length.
+    string = r'(?:[^"\\]++|\\.)*+'
+    return bound(F.regexp_replace(record, rf'("{string}"\s*+:)|("){string}(")', "$1$2$3"), paths)
+
+
+def layout_number(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """Place in ``layouts`` of the first one whose fingerprint a JSON record's fields have; NULL if there is none."""
+    def chosen(paths: Column) -> Column:
+        known = lambda x: F.array_sort(F.array_intersect(paths, F.lit(x.paths)))
+        return F.coalesce(*[F.when(F.xxhash64(known(x)) == F.xxhash64(F.lit(x.paths)), k) for k, x in enumerate(layouts)])
+
+    return bound(field_paths(record, sorted({x.messages for x in layouts} - {""})), chosen)
 
 
-def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """Turns of a JSON record, in the layout whose fingerprint it has; NULL if it has none's."""
-    fingerprint = F.xxhash64(field_shape(record))
-    return F.coalesce(*[F.when(fingerprint == F.xxhash64(F.lit(x.shape)), x.turns(record)) for x in layouts],
-                      F.lit(None).cast(TURNS_TYPE))
+def canonical_turns(record: Column, number: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """Turns of a JSON record that has the layout at place ``number``; NULL without one."""
+    return F.coalesce(*[F.when(number == k, x.turns(record)) for k, x in enumerate(layouts)], F.lit(None).cast(TURNS_TYPE))
 
 
 def escaped(text: Column) -> Column:
@@ -102,7 +125,8 @@ def format_records(records: DataFrame) -> DataFrame:
     """
     head = lambda t: F.concat(F.lit(START), F.url_encode(t["role"]), F.lit("\n"))
     tail = END + "\n"
-    marked = records.withColumn("turns", canonical_turns(F.col("record"))).withColumn(
+    marked = records.withColumn("_layout", layout_number(F.col("record"))).withColumn(
+        "turns", canonical_turns(F.col("record"), F.col("_layout"))).withColumn(
         "parts", F.transform("turns", lambda t: F.struct(
             head(t).alias("head"), escaped(t["text"]).alias("text"), (t["role"] == "assistant").alias("learn"))))
     start = F.struct(F.array().cast(SPANS_TYPE).alias("spans"), F.lit(0).alias("at"))
@@ -117,7 +141,7 @@ def format_records(records: DataFrame) -> DataFrame:
     return marked.withColumns({
         "formatted": F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(tail))), ""),
         "loss_spans": F.aggregate("parts", start, place, lambda done: done["spans"]),
-    }).drop("turns", "parts")
+    }).drop("_layout", "turns", "parts")
 
 
 def read_turns(formatted: Column) -> Column:
