@@ -103,9 +103,12 @@ def layout_number(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Colu
     return bound(field_paths(record, sorted({x.messages for x in layouts} - {""})), chosen)
 
 
-def canonical_turns(record: Column, number: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """Turns of a JSON record that has the layout at place ``number``; NULL without one."""
-    return F.coalesce(*[F.when(number == k, x.turns(record)) for k, x in enumerate(layouts)], F.lit(None).cast(TURNS_TYPE))
+def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
+    """Turns of a JSON record, in the first layout whose fingerprint its fields have; NULL if there is none."""
+    number, turns = layout_number(record, layouts), F
+    for k, x in enumerate(layouts):  # one chain of conditions, for which Spark computes their common part once
+        turns = turns.when(number == k, x.turns(record))
+    return turns.otherwise(F.lit(None).cast(TURNS_TYPE))
 
 
 def escaped(text: Column) -> Column:
@@ -125,8 +128,7 @@ def format_records(records: DataFrame) -> DataFrame:
     """
     head = lambda t: F.concat(F.lit(START), F.url_encode(t["role"]), F.lit("\n"))
     tail = END + "\n"
-    marked = records.withColumn("_layout", layout_number(F.col("record"))).withColumn(
-        "turns", canonical_turns(F.col("record"), F.col("_layout"))).withColumn(
+    marked = records.withColumn("turns", canonical_turns(F.col("record"))).withColumn(
         "parts", F.transform("turns", lambda t: F.struct(
             head(t).alias("head"), escaped(t["text"]).alias("text"), (t["role"] == "assistant").alias("learn"))))
     start = F.struct(F.array().cast(SPANS_TYPE).alias("spans"), F.lit(0).alias("at"))
@@ -141,7 +143,7 @@ def format_records(records: DataFrame) -> DataFrame:
     return marked.withColumns({
         "formatted": F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(tail))), ""),
         "loss_spans": F.aggregate("parts", start, place, lambda done: done["spans"]),
-    }).drop("_layout", "turns", "parts")
+    }).drop("turns", "parts")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -171,12 +173,19 @@ def conversation_records(rows: DataFrame) -> DataFrame:
 
 def formatted_summary(rows: DataFrame) -> DataFrame:
     """Format conversations given as rows by turn; digests of what reads back from the formatted text."""
-    formatted = format_records(conversation_records(rows)).withColumn("turns", read_turns(F.col("formatted")))
+    def read(turns: Column) -> Column:
+        lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+        return F.struct(F.size(turns).cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("sha256"))
+
+    def digest(text: Column) -> Column:
+        return F.struct(F.length(text).cast("long").alias("chars"), F.sha2(text, 256).alias("sha256"))
+
     learned = F.transform("loss_spans", lambda s: unescaped(
         F.substring(F.col("formatted"), s["start"] + 1, s["end"] - s["start"])))
-    return formatted.withColumn("learned", F.array_join(learned, "")).select(
-        "conv_id", F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))),
-                            ""), 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"))
+    # Only digests pass from step to step, as long texts would each be held several times.
+    return format_records(conversation_records(rows)).select(
+        "conv_id", bound(read_turns(F.col("formatted")), read).alias("read"),
+        bound(F.array_join(learned, ""), digest).alias("learned"),
+        F.length("formatted").cast("long").alias("formatted_chars")).select(
+        "conv_id", "read.n_turns", F.col("read.sha256").alias("turns_sha256"), F.col("learned.chars").alias("loss_chars"),
+        F.col("learned.sha256").alias("loss_sha256"), "formatted_chars")
