@@ -32,8 +32,12 @@ def valid_line_rule_breakdown(picks: DataFrame) -> DataFrame:
 
 
 def repeated_pick_lines(picks: DataFrame) -> DataFrame:
-    """Lines identical in all 15 columns that occur more than once, with their copies."""
-    return (picks.groupBy(*PICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Lines identical in all 15 columns that occur more than once, with their copies.
+
+    Few lines repeat, so counting them before the shuffle would only hold
+    nearly every line of a file part in memory; they are dealt out first.
+    """
+    return (picks.repartition(*PICK_COLUMNS).groupBy(*PICK_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

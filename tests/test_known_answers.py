@@ -208,6 +208,12 @@ def test_repeated_lines(spark):
     assert got == [(1, 1, 3)]
 
 
+def test_repeated_lines_are_counted_only_after_they_are_dealt_out(spark):
+    plan = quality.repeated_pick_lines(picks_df(spark, [pick(1, 1)]))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning")
+    assert "HashAggregate" in above and "HashAggregate" not in below
+
+
 def test_attribute_fanout_names_differing_columns(spark):
     base = (1, "864", 1, 10, "D", "C", "desc", 1.0, 2.0, 3.0, 4.0, 5.0)
     rows = [base, base, base[:6] + ("desc ",) + base[7:], base[:7] + (None,) + base[8:], (2,) + base[1:]]
