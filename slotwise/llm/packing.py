@@ -2,8 +2,8 @@
 
 Texts become tokens and are cut only where they are longer than a sequence.
 The remaining pieces are dealt into blocks.  On each block several islands
-evolve packings: a child takes over whole well-filled sequences of one
-parent, keeps those sequences of the other that share no piece with them, and
+evolve packings until they get no better: a child takes over whole full
+sequences of one parent, keeps those sequences of the other that share no piece with them, and
 places displaced pieces where they fit best.  Between epochs every island
 sends its best packing to the next one.
 """
@@ -30,7 +30,12 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 #: Pieces that one packing deals with on average at most.
 BLOCK_PIECES = 4000
-ISLANDS, EPOCHS, CHILDREN, POPULATION = 2, 2, 4, 3
+ISLANDS, EPOCHS = 2, 2
+POPULATION = 6
+#: So many children in a row that are no better than the best packing end an island's epoch.
+PATIENCE = 40
+#: Full bins that a child takes over at most, and bins with free room that are emptied for it.
+GIVEN, EMPTIED = 4, 50
 CACHED_WORDS = 500_000
 ROWS_AT_ONCE = 500
 WORD_END = "</w>"
@@ -129,71 +134,105 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY
         cut, f"doc_id {kind}, piece int, start long, length long, ids binary")
 
 
-def best_fit(order: np.ndarray, lengths: np.ndarray, bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """``bins`` with the pieces of ``order`` added, each to the fullest bin that has room."""
-    bins = [list(b) for b in bins]
-    room = sorted((capacity - int(lengths[b].sum()), k) for k, b in enumerate(bins))
-    for piece in order.tolist():
-        length = int(lengths[piece])
+def best_fit(order: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Each piece's bin when the pieces go, in this order, to the fullest bin that has room."""
+    packing = np.zeros(len(lengths), np.int64)
+    room: list[tuple[int, int]] = []
+    bins = 0
+    for piece, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
         at = bisect_left(room, (length, -1))
         if at < len(room):
             left, k = room.pop(at)
         else:
-            left, k = capacity, len(bins)
-            bins.append([])
-        bins[k].append(piece)
-        insort(room, (left - length, k))
-    return bins
-
-
-def fitness(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> float:
-    """Mean squared fill: high for few, well-filled bins."""
-    return float(np.mean([(lengths[b].sum() / capacity) ** 2 for b in bins]))
-
-
-def crossed(giver: list[list[int]], taker: list[list[int]], lengths: np.ndarray, capacity: int,
-            rng: np.random.Generator) -> list[list[int]]:
-    """A packing with well-filled bins of ``giver`` put into ``taker``."""
-    fills = np.array([lengths[b].sum() for b in giver])
-    chosen = np.flatnonzero((fills >= np.median(fills)) & (rng.random(len(giver)) < 0.5))
-    given = [giver[k] for k in chosen]
-    taken = np.zeros(len(lengths), bool)
-    taken[[p for b in given for p in b]] = True
-    whole = [b for b in taker if not taken[b].any()]
-    placed = taken.copy()
-    placed[[p for b in whole for p in b]] = True
-    loose = np.flatnonzero(~placed)
-    order = loose[np.argsort(-lengths[loose], kind="stable")]
-    return best_fit(order, lengths, given + whole, capacity)
+            left, k, bins = capacity, bins, bins + 1
+        packing[piece] = k
+        if left > length:
+            insort(room, (left - length, k))
+    return packing
+
+
+def filled(loose: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``loose`` pieces in another order, and a new bin for each.
+
+    Every bin starts with the longest piece left and takes the one or two
+    others that fill it best, until none fits.
+    """
+    loose = loose[np.argsort(lengths[loose], kind="stable")]
+    own, left = lengths[loose], np.arange(len(loose))
+    bins = np.zeros(len(loose), np.int64)
+    k = 0
+    while len(own):
+        room = capacity - int(own[-1])
+        bins[left[-1]] = k
+        own, left = own[:-1], left[:-1]
+        while len(own) and own[0] <= room:
+            few = own[: np.searchsorted(own, room, "right")]
+            mate = np.minimum(np.searchsorted(few, room - few, "right"), np.arange(len(few))) - 1  # -1: none
+            sums = few + np.where(mate >= 0, few[mate], 0)
+            first = int(np.argmax(sums))
+            chosen = [first, int(mate[first])] if mate[first] >= 0 else [first]
+            room -= int(sums[first])
+            bins[left[chosen]] = k
+            own, left = np.delete(own, chosen), np.delete(left, chosen)
+        k += 1
+    return loose, bins
+
+
+def merit(packing: np.ndarray, lengths: np.ndarray) -> tuple[int, int]:
+    """Low for few bins and, among as many, for free room that lies together in few of them."""
+    fills = np.bincount(packing, lengths).astype(np.int64)
+    return len(fills), -int((fills ** 2).sum())
+
+
+def crossed(giver: np.ndarray, taker: np.ndarray, lengths: np.ndarray, capacity: int,
+            rng: np.random.Generator) -> np.ndarray:
+    """``taker`` with some of the fullest bins of ``giver``.
+
+    Bins that share a piece with those are emptied, and so are the emptiest
+    one and some others with free room; their pieces are placed anew.
+    """
+    fills = np.bincount(giver, lengths)
+    fullest = np.flatnonzero(fills == fills.max())
+    given = np.zeros(len(fills), bool)
+    given[rng.choice(fullest, min(len(fullest), int(rng.integers(GIVEN + 1))), replace=False)] = True
+    taken = given[giver]
+    fills = np.bincount(taker, lengths)
+    free = np.flatnonzero(fills < capacity)
+    emptied = np.zeros(len(fills), bool)
+    emptied[taker[taken]] = True
+    emptied[rng.choice(free, min(len(free), EMPTIED), replace=False)] = True
+    emptied[np.argmin(fills)] = True
+    loose, bins = filled(np.flatnonzero(emptied[taker] & ~taken), lengths, capacity)
+    child = taker.copy()
+    child[taken] = len(fills) + giver[taken]
+    child[loose] = len(fills) + len(given) + bins
+    return np.unique(child, return_inverse=True)[1]
 
 
 def evolve(lengths: np.ndarray, packings: list[np.ndarray], capacity: int, seed: int) -> np.ndarray:
-    """The best packing, as each piece's bin, after an epoch that starts from ``packings``."""
+    """The best packing, as each piece's bin, of a population that starts with ``packings``.
+
+    Ends when all bins but one are full, as no packing is better, or when
+    PATIENCE children one after another were no better than the best.
+    """
     rng = np.random.default_rng(seed)
-    falling = np.argsort(-lengths, kind="stable")
-    population = [bins_of(p) for p in packings]
-    while len(population) < POPULATION:
+    population = list(packings)
+    for k in range(max(2, POPULATION - len(packings))):
         # Best fit in falling order, disturbed a little in all but the first.
-        noise = lengths * (1 + 0.1 * rng.random(len(lengths)) * bool(population))
-        population.append(best_fit(np.argsort(-noise, kind="stable") if population else falling, lengths, [], capacity))
-    least = -(-int(lengths.sum()) // capacity)
-    ranked = sorted(((fitness(b, lengths, capacity), k, b) for k, b in enumerate(population)), reverse=True)
-    for child in range(CHILDREN):
-        if len(ranked[0][2]) <= least:
-            break
+        noise = lengths * (1 + 0.1 * rng.random(len(lengths)) * bool(k))
+        population.append(best_fit(np.argsort(-noise, kind="stable"), lengths, capacity))
+    ranked = sorted(((merit(p, lengths), p) for p in population), key=lambda r: r[0])
+    full, rest = divmod(int(lengths.sum()), capacity)
+    ideal = (full + (rest > 0), -(full * capacity ** 2 + rest ** 2))
+    idle = 0
+    while idle < PATIENCE and ranked[0][0] > ideal:
         giver, taker = rng.permutation(len(ranked))[:2]
-        bins = crossed(ranked[giver][2], ranked[taker][2], lengths, capacity, rng)
-        ranked = sorted([*ranked, (fitness(bins, lengths, capacity), POPULATION + child, bins)],
-                        key=lambda x: (len(x[2]), -x[0], x[1]))[:POPULATION]
-    best = np.zeros(len(lengths), np.int64)
-    for k, own in enumerate(min((r[2] for r in ranked), key=len)):
-        best[own] = k
-    return best
-
-
-def bins_of(packing: np.ndarray) -> list[list[int]]:
-    order = np.argsort(packing, kind="stable")
-    return [b.tolist() for b in np.split(order, np.flatnonzero(np.diff(packing[order])) + 1)]
+        child = crossed(ranked[giver][1], ranked[taker][1], lengths, capacity, rng)
+        worth = merit(child, lengths)
+        idle = 0 if worth < ranked[0][0] else idle + 1
+        if worth < ranked[-1][0] and all(worth != r[0] for r in ranked):
+            ranked = sorted([*ranked[:-1], (worth, child)], key=lambda r: r[0])
+    return ranked[0][1]
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY, epochs: int = EPOCHS) -> DataFrame:
