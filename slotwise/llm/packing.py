@@ -1,11 +1,13 @@
 """Token sequences of one length, filled by a grouping genetic algorithm.
 
 Texts become tokens and are cut only where they are longer than a sequence.
-The remaining pieces are dealt into blocks.  On each block several islands
-evolve packings until they get no better: a child takes over whole full
-sequences of one parent, keeps those sequences of the other that share no piece with them, and
-places displaced pieces where they fit best.  Between epochs every island
-sends its best packing to the next one.
+The remaining pieces are dealt into blocks.  On each block packings evolve
+until they get no better: a child takes over whole full sequences of one
+parent, keeps those sequences of the other that share no piece with them, and
+places displaced pieces where they fit best.  Where fewer sequences may do,
+several islands go on, and between epochs every island sends its best packing
+to the next one.  The emptiest sequences of all blocks are packed once more
+together.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import islice
+from functools import lru_cache, reduce
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,12 +32,14 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
 #: Pieces that one packing deals with on average at most.
 BLOCK_PIECES = 4000
-ISLANDS, EPOCHS = 2, 2
+ISLANDS = 4
 POPULATION = 6
 #: So many children in a row that are no better than the best packing end an island's epoch.
 PATIENCE = 40
 #: Full bins that a child takes over at most, and bins with free room that are emptied for it.
 GIVEN, EMPTIED = 4, 50
+#: What is kept of a packed piece.
+PLACED = ("number", "length", "block", "own", "last")
 CACHED_WORDS = 500_000
 ROWS_AT_ONCE = 500
 WORD_END = "</w>"
@@ -58,19 +62,21 @@ class WordTokens:
     def encode(self, new: list[str]) -> list[bytes]:
         """Ids of each word as little-endian unsigned 32-bit numbers."""
         # Letters are one run, letters before a full stop or comma two; such words are encoded all at once.
-        runs = [(w, 1 if w.isalpha() else 2) for w in new if (w[:-1] if w[-1] in ".," else w).isalpha()]
-        plain = [w for w, _ in runs]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        runs = [1 if w.isalpha() else 2 if w[-1] in ".," and w[:-1].isalpha() else 0 for w in new]
+        plain = " ".join([w for w, n in zip(new, runs, strict=True) if n])
+        ids = np.array(self.tokenizer.encode_batch_fast([plain], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.closes[ids]) + 1
-        last = np.cumsum([n for _, n in runs], dtype=np.int64)
-        found = {}
-        if len(plain) and len(ends) == last[-1]:
+        last = np.cumsum([n for n in runs if n], dtype=np.int64)
+        together: Iterator[bytes] = iter(())
+        if len(last) and len(ends) == last[-1]:
             raw, places = ids.tobytes(), [0, *(4 * ends[last - 1]).tolist()]
-            found = {w: raw[x:y] for w, x, y in zip(plain, places, places[1:], strict=False)}
-        rest = [w for w in new if w not in found]
-        codes = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        found.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(rest, codes, strict=True))
-        return [found[w] for w in new]
+            together = (raw[x:y] for x, y in pairwise(places))
+        else:
+            runs = [0] * len(new)
+        codes = self.tokenizer.encode_batch_fast([w for w, n in zip(new, runs, strict=True) if not n],
+                                                 add_special_tokens=False)
+        alone = (np.array(c.ids, "<u4").tobytes() for c in codes)
+        return [next(together) if n else next(alone) for n in runs]
 
     def __call__(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
@@ -79,13 +85,15 @@ class WordTokens:
             keys, first, word = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
-            new = [k for k, key in enumerate(keys.tolist()) if key not in self.known]
-            data = chunk.data.tobytes()
-            fresh = [data[a:b].decode() for a, b in zip(starts[first[new]], ends[first[new]], strict=True)]
-            self.known.update(zip(keys[new].tolist(), self.encode(fresh), strict=True))
-            own = [self.known[key] for key in keys.tolist()]
+            keys = keys.tolist()
+            own = list(map(self.known.get, keys))
+            new = [k for k, ids in enumerate(own) if ids is None]
+            data, at = chunk.data.tobytes(), first[new]
+            fresh = [data[a:b].decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
+            for k, ids in zip(new, self.encode(fresh), strict=True):
+                own[k] = self.known[keys[k]] = ids
             flat = np.frombuffer(b"".join(own), "<u4")
-            counts = np.array([len(x) // 4 for x in own], np.int64)
+            counts = np.fromiter(map(len, own), np.int64, len(own)) // 4
             offsets = np.cumsum(counts) - counts
             each = counts[word]
             before = np.cumsum(each) - each
@@ -235,7 +243,60 @@ def evolve(lengths: np.ndarray, packings: list[np.ndarray], capacity: int, seed:
     return ranked[0][1]
 
 
-def packed(pieces: DataFrame, capacity: int = CAPACITY, epochs: int = EPOCHS) -> DataFrame:
+def least_bins(lengths: np.ndarray, capacity: int) -> int:
+    """A number of bins that no packing can go below."""
+    return max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
+
+
+def block_packings(loose: DataFrame, capacity: int) -> DataFrame:
+    """The best packing found for each ``block`` of pieces: ``own`` is a piece's bin, ``last`` marks the emptiest bin.
+
+    Needs ``number``, ``length``, ``block`` and ``own``, a packing to start
+    from or NULL.  One island works on each block.  Blocks that may do with
+    fewer bins go on with several islands, for as long as that saves any.
+    """
+    schema = ("number long, length long, block long, island int, own long, last boolean, "
+              "used long, spread long, least long, before long")
+
+    def epoch(turn: int):
+        def pack(rows: pd.DataFrame) -> pd.DataFrame:
+            """One island's epoch; rows come with its own packing and, later, a neighbour's."""
+            rows = rows.sort_values(["came", "number"], ignore_index=True)
+            came = [part for _, part in rows.groupby("came", sort=True)]
+            base = came[0].reset_index(drop=True)
+            lengths = base["length"].to_numpy()
+            start = [np.unique(p["own"], return_inverse=True)[1] for p in came if p["own"].notna().all()]
+            seed = [int(base["block"].iloc[0]), int(base["island"].iloc[0]), turn]
+            best = evolve(lengths, start, capacity, seed)
+            used, spread = merit(best, lengths)
+            before = min(int(p.max()) + 1 for p in start) if turn else used + 1
+            return base[["number", "length", "block", "island"]].assign(
+                own=best, last=best == np.argmin(np.bincount(best, lengths)), used=used, spread=spread,
+                least=least_bins(lengths, capacity), before=before)
+        return pack
+
+    every = F.explode(F.array(*[F.lit(k) for k in range(ISLANDS)]))
+    rows = loose.withColumns({"island": F.lit(0), "came": F.lit(0)})
+    done = []
+    for turn in count():
+        islands = rows.groupBy("block", "island").applyInPandas(epoch(turn), schema).checkpoint()
+        best = islands.groupBy("block").agg(
+            F.min(F.struct("used", "spread", "island")).alias("best"), F.min("before").alias("before"))
+        islands = islands.drop("before").join(best, "block")
+        better = (F.col("best.used") > F.col("least")) & (F.col("best.used") < F.col("before"))
+        going = islands.filter(better).select("number", "length", "block", "island", "own")
+        chosen = islands.filter(F.col("island") == F.col("best.island"))
+        if going.isEmpty():
+            return reduce(DataFrame.unionByName, [*done, chosen.select(*PLACED)])
+        done.append(chosen.filter(~better).select(*PLACED))
+        rows = going.withColumn("came", F.lit(0))
+        if turn:
+            rows = rows.unionByName(going.withColumns({"came": F.lit(1), "island": (F.col("island") + 1) % ISLANDS}))
+        else:
+            rows = rows.withColumn("island", every)
+
+
+def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, their place in a sequence.
 
     Needs ``doc_id``, ``piece`` and ``length`` (1 to ``capacity``) and keeps
@@ -247,40 +308,28 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, epochs: int = EPOCHS) ->
     pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")).write.option(
         "compression", "zstd").parquet(folder)
     numbered = pieces.sparkSession.read.parquet(folder).select("piece.*", "number")
-    loose = numbered.filter(F.col("length") < capacity).select("number", "length")
+    loose = numbered.filter(F.col("length") < capacity).select(
+        "number", F.col("length").cast("long"), F.lit(None).cast("long").alias("own"))
     blocks = max(1, -(-loose.count() // BLOCK_PIECES))
-    islands = loose.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(blocks))).withColumn(
-        "island", F.explode(F.array(*[F.lit(k) for k in range(ISLANDS)]))).withColumn("own", F.lit(None).cast("long"))
-    schema = "number long, length long, block long, island int, own long, used long"
-
-    def epoch(turn: int):
-        def pack(rows: pd.DataFrame) -> pd.DataFrame:
-            """One island's epoch; rows come with its own packing and, after the first epoch, a neighbour's."""
-            rows = rows.sort_values(["number", "came"], ignore_index=True)
-            came = [part for _, part in rows.groupby("came", sort=True)]
-            base = came[0].reset_index(drop=True)
-            start = [] if turn == 0 else [np.unique(p["own"], return_inverse=True)[1] for p in came]
-            seed = int(base["block"].iloc[0]) * 1000 + int(base["island"].iloc[0]) * 100 + turn
-            best = evolve(base["length"].to_numpy(), start, capacity, seed)
-            return base.drop(columns="came").assign(own=best, used=int(best.max()) + 1)
-        return pack
-
-    for turn in range(epochs):
-        rows = islands.withColumn("came", F.lit(0))
-        if turn:
-            migrants = islands.withColumns({"came": F.lit(1), "island": (F.col("island") + 1) % ISLANDS})
-            rows = rows.unionByName(migrants)
-        islands = rows.drop("used").groupBy("block", "island").applyInPandas(epoch(turn), schema)
-        islands = islands.checkpoint()
-    best = islands.groupBy("block").agg(F.min(F.struct("used", "island")).alias("best"))
-    chosen = islands.join(best, "block").filter(F.col("island") == F.col("best.island"))
-    order = Window.partitionBy("block", "own").orderBy(F.desc("length"), "number")
-    placed = chosen.select(
-        "number", (F.col("block") * (1 << 32) + F.col("own")).alias("sequence_id"),
-        (F.sum("length").over(order) - F.col("length")).alias("offset"))
+    dealt = F.xxhash64("number")
+    placed = []
+    for level in count():
+        packing = block_packings(loose.withColumn("block", F.pmod(dealt, F.lit(blocks))), capacity).withColumn(
+            "own", (F.lit(level << 24) + F.col("block")) * (1 << 32) + F.col("own"))
+        if blocks == 1:
+            placed.append(packing)
+            break
+        # The emptiest sequences of all blocks are packed once more together, each whole to start with.
+        placed.append(packing.filter(~F.col("last")))
+        loose = packing.filter("last").select("number", "length", "own")
+        blocks = max(1, min(-(-loose.count() // BLOCK_PIECES), blocks // 2))
+        dealt = F.xxhash64("own")
+    order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "number")
+    places = reduce(DataFrame.unionByName, placed).withColumnRenamed("own", "sequence_id").select(
+        "number", "sequence_id", (F.sum("length").over(order) - F.col("length")).alias("offset"))
     full = (F.lit(-1) - F.col("number")).alias("sequence_id")
     columns = pieces.columns
-    return numbered.join(placed, "number").select(*columns, "sequence_id", "offset").unionByName(
+    return numbered.join(places, "number").select(*columns, "sequence_id", "offset").unionByName(
         numbered.filter(F.col("length") >= capacity).select(*columns, full, F.lit(0).cast("long").alias("offset")))
 
 
